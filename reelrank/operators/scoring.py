@@ -115,14 +115,14 @@ def pair_similarity(candidates: DataFrame, recent: DataFrame, lookup: DataFrame)
     ``lookup`` holds ``(lo, hi, sim)`` with ``lo < hi``; a self pair never
     matches and so scores 0.
     """
-    pairs = candidates.select("event_id", "candidate_id").join(
+    pairs = candidates.select("event_id", "user_id", "candidate_id").join(
         recent.select("event_id", "slot", F.col("item_id").alias("recent_item"), "rating"), "event_id"
     )
     pairs = pairs.withColumn("lo", F.least("candidate_id", "recent_item")).withColumn(
         "hi", F.greatest("candidate_id", "recent_item")
     )
     return pairs.join(lookup, ["lo", "hi"], "left").select(
-        "event_id", "candidate_id", "slot", "recent_item", "rating", F.coalesce("sim", F.lit(0.0)).alias("sim")
+        "event_id", "user_id", "candidate_id", "slot", "recent_item", "rating", F.coalesce("sim", F.lit(0.0)).alias("sim")
     )
 
 
@@ -133,10 +133,10 @@ def candidate_evidence(
     threshold: float = ONLINE_THRESHOLD,
     inclusive: bool = False,
 ) -> DataFrame:
-    """``(event_id, candidate_id, slot, sim, rating, weighted)`` with sim past the threshold."""
+    """``(event_id, user_id, candidate_id, slot, sim, rating, weighted)`` with sim past the threshold."""
     if threshold > 0 or (threshold == 0 and not inclusive):
         # A missing pair counts 0 and cannot pass, so an inner join suffices.
-        pairs = candidates.select("event_id", "candidate_id").join(
+        pairs = candidates.select("event_id", "user_id", "candidate_id").join(
             recent.select("event_id", "slot", F.col("item_id").alias("recent_item"), "rating"), "event_id"
         )
         pairs = pairs.withColumn("lo", F.least("candidate_id", "recent_item")).withColumn(
@@ -147,7 +147,13 @@ def candidate_evidence(
         sims = pair_similarity(candidates, recent, lookup)
     passed = F.col("sim") >= threshold if inclusive else F.col("sim") > threshold
     return sims.where(passed).select(
-        "event_id", "candidate_id", "slot", "sim", "rating", (F.col("sim") * F.col("rating")).alias("weighted")
+        "event_id",
+        "user_id",
+        "candidate_id",
+        "slot",
+        "sim",
+        "rating",
+        (F.col("sim") * F.col("rating")).alias("weighted"),
     )
 
 
@@ -170,15 +176,15 @@ def priority(weighted_sum: Column, n: Column, liked: Column, disliked: Column) -
 
 
 def score_candidates(evidence: DataFrame) -> DataFrame:
-    """``(event_id, candidate_id, score)`` for every candidate with evidence."""
-    agg = evidence.groupBy("event_id", "candidate_id").agg(
+    """``(event_id, user_id, candidate_id, score)`` for every candidate with evidence."""
+    agg = evidence.groupBy("event_id", "user_id", "candidate_id").agg(
         F.sum("weighted").alias("_w"),
         F.count("*").alias("_n"),
         F.count_if(F.col("rating") >= LIKED_AT).alias("_l"),
         F.count_if(F.col("rating") < LIKED_AT).alias("_d"),
     )
     return agg.select(
-        "event_id", "candidate_id", priority(F.col("_w"), F.col("_n"), F.col("_l"), F.col("_d")).alias("score")
+        "event_id", "user_id", "candidate_id", priority(F.col("_w"), F.col("_n"), F.col("_l"), F.col("_d")).alias("score")
     )
 
 
@@ -246,7 +252,7 @@ def score_events(
     excl_history = history.join(who, "user_id", "left_semi")
     kept = exclude_rated(cands, excl_history, exclude_key)
     evidence = candidate_evidence(kept, recent, lookup, threshold)
-    scores = score_candidates(evidence).join(ev.select("event_id", "user_id"), "event_id")
+    scores = score_candidates(evidence)
     return Scoring(ev, recent, cands, kept, evidence, scores)
 
 

@@ -52,9 +52,25 @@ def _norm(v, places: int):
     return v
 
 
-def canonical(rows, places: int = 9) -> list:
+def canonical(rows, places: int = 12) -> list:
     out = [tuple(_norm(x, places) for x in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(_coarse(r)))
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df, columns=None):
@@ -63,11 +79,15 @@ def spark_rows(df, columns=None):
     return df.collect()
 
 
-def assert_same_rows(spark_df, con, sql: str, places: int = 9):
-    """Spark result equals the SQL result as a multiset, columns in Spark's order."""
+def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-9):
+    """Spark result equals the SQL result as a multiset, columns in Spark's order.
+
+    Doubles are compared with a relative tolerance, since sums may add in a
+    different order.
+    """
     cols = spark_df.columns
-    got = canonical(spark_rows(spark_df), places)
-    want = canonical(con.execute(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall(), places)
+    got = canonical(spark_rows(spark_df))
+    want = canonical(con.execute(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall())
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
-    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    diff = [(a, b) for a, b in zip(got, want) if not _close(a, b, rel)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
