@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.parsing import field, finite_double, int32, strip_ws
 
 
-def _classify(lines: DataFrame, kind: str) -> DataFrame:
+def classify_index_lines(lines: DataFrame, kind: str) -> DataFrame:
     """Lines with ``blank``, ``item_id`` (when the id parses), ``valid`` and ``entries``."""
     t = lines.select("line_no", "line", strip_ws(F.col("line")).alias("_t"))
     has_colon = F.instr("_t", ":") > 0
@@ -62,7 +62,7 @@ def parse_neighbor_lists(lines: DataFrame) -> DataFrame:
 
     A neighbour listed twice keeps its first position; ranks close up to 1..n.
     """
-    win = _winning_lines(_classify(lines, "neighbor"))
+    win = _winning_lines(classify_index_lines(lines, "neighbor"))
     return win.select("item_id", F.posexplode(F.array_distinct("entries")).alias("pos", "neighbor_id")).select(
         "item_id", (F.col("pos") + 1).alias("rank"), "neighbor_id"
     )
@@ -73,7 +73,7 @@ def parse_similarity_lists(lines: DataFrame) -> DataFrame:
 
     Within a line a repeated neighbour keeps its last value.
     """
-    win = _winning_lines(_classify(lines, "similarity"))
+    win = _winning_lines(classify_index_lines(lines, "similarity"))
     pairs = win.select(
         F.col("item_id").alias("item_a"), F.posexplode("entries").alias("pos", "p")
     ).select("item_a", F.col("p.item_b").alias("item_b"), F.col("p.sim").alias("sim"), "pos")
@@ -88,7 +88,7 @@ def lookup_edges(stored: DataFrame) -> DataFrame:
 
 
 def _rejects(lines: DataFrame, kind: str) -> DataFrame:
-    c = _classify(lines, kind).where(~F.col("blank"))
+    c = classify_index_lines(lines, kind).where(~F.col("blank"))
     newest = F.max(F.when(F.col("valid"), F.col("line_no"))).over(Window.partitionBy("item_id"))
     reason = (
         F.when(~F.col("valid"), F.lit("malformed"))
@@ -112,7 +112,7 @@ def rejected_lines(lines: DataFrame, kind: str) -> DataFrame:
 def duplicate_ids(lines: DataFrame, kind: str) -> DataFrame:
     """Movie ids found on more than one valid line of an index file."""
     return (
-        _classify(lines, kind)
+        classify_index_lines(lines, kind)
         .where("valid")
         .groupBy("item_id")
         .agg(F.count("*").alias("lines"), F.collect_list("line_no").alias("line_nos"))
