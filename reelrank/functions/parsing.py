@@ -26,7 +26,7 @@ MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
 def strip_ws(col: Column) -> Column:
     """Remove spaces, tabs, carriage returns and line feeds at both ends."""
-    return F.regexp_replace(col, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.btrim(col, F.lit(" \t\r\n"))
 
 
 def int32(text: Column) -> Column:
@@ -66,3 +66,15 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
     for name, failed in reversed(checks):
         expr = F.when(failed, F.lit(name)) if expr is None else F.when(failed, F.lit(name)).otherwise(expr)
     return expr
+
+
+def parse_once(df, keep: list[str], fields: dict[str, Column]):
+    """Select ``keep`` plus ``fields`` computed once per row.
+
+    The fields are built as one struct and expanded with ``inline``.  A later
+    filter on a parsed field then stays above the generator instead of being
+    pushed into the scan with the whole parse expression copied into it, so
+    shared parts (the split line) are evaluated once per row.
+    """
+    parsed = F.struct(*[c.alias(k) for k, c in fields.items()])
+    return df.select(*keep, F.inline(F.array(parsed)))

@@ -82,8 +82,8 @@ def approximate_neighbors(
     vectors: DataFrame,
     k: int = K_NEIGHBORS,
     threshold: float = OFFLINE_THRESHOLD,
-    bands: int = 24,
-    bits: int = 10,
+    bands: int = 32,
+    bits: int = 6,
     seed: int = 17,
 ) -> DataFrame:
     """``(item_id, rank, neighbor_id, sim)``: up to ``k`` approximate neighbours per item.

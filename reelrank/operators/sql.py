@@ -166,3 +166,32 @@ RECOMMEND_AS_OF_SQL = query(
         FROM events e LEFT JOIN scores s ON s.event_id = e.event_id
         GROUP BY e.event_id, e.user_id, e.item_id, e.ts""",
 )
+
+# Usable item vectors and all ordered pairs with cosine at or above 0.6.
+USABLE_VECTORS_CTE = """
+vec AS (
+  SELECT CAST(movie_id AS INTEGER) AS id, features,
+         sqrt(list_sum(list_transform(features, lambda x: x * x))) AS nrm
+  FROM movie_factors
+  WHERE coalesce(list_bool_and(list_transform(features, lambda x: coalesce(isfinite(x), false))), true)
+),
+usable AS (SELECT * FROM vec WHERE nrm > 0)"""
+
+EDGES_CTE = """
+edges AS (
+  SELECT a.id AS item_a, b.id AS item_b, list_dot_product(a.features, b.features) / (a.nrm * b.nrm) AS sim
+  FROM usable a JOIN usable b ON a.id <> b.id
+  WHERE list_dot_product(a.features, b.features) / (a.nrm * b.nrm) >= 0.6
+)"""
+
+ITEM_SIMILARITY_SQL = query([USABLE_VECTORS_CTE, EDGES_CTE], "SELECT * FROM edges")
+
+TOP_K_NEIGHBORS_SQL = query(
+    [USABLE_VECTORS_CTE, EDGES_CTE],
+    """SELECT item_id, CAST(rank AS INTEGER) AS rank, neighbor_id, sim FROM (
+         SELECT item_a AS item_id, item_b AS neighbor_id, sim,
+                row_number() OVER (PARTITION BY item_a ORDER BY sim DESC, item_b) AS rank
+         FROM edges) WHERE rank <= 20""",
+)
+
+FILTER_SIMILARITY_SQL = query([SIMILARITY_LINES_CTE, STORED_PAIRS_CTE], "SELECT item_a, item_b, sim FROM stored WHERE sim > 0.7")

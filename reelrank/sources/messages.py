@@ -18,7 +18,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from reelrank.functions.parsing import epoch_millis, field, finite_double, first_failure, int32
+from reelrank.functions.parsing import epoch_millis, field, finite_double, first_failure, int32, parse_once
 
 MESSAGE_SCHEMA = StructType(
     [
@@ -53,8 +53,7 @@ def _message_columns(value: Column) -> dict[str, Column]:
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with decoded fields and ``reason`` (NULL when valid)."""
-    cols = _message_columns(F.col("value"))
-    return messages.select("*", *[c.alias(k) for k, c in cols.items()])
+    return parse_once(messages, messages.columns, _message_columns(F.col("value")))
 
 
 def decode_rating_events(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.parsing import field, finite_double, first_failure, int32, iso_date, strip_ws
+from reelrank.functions.parsing import field, finite_double, first_failure, int32, iso_date, parse_once, strip_ws
 
 
 class MalformedInputError(ValueError):
@@ -41,8 +41,7 @@ def _rating_columns(line: Column) -> dict[str, Column]:
 
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and ``reason`` (NULL when valid)."""
-    cols = _rating_columns(F.col("line"))
-    return lines.select("line_id", "file", "line", *[c.alias(k) for k, c in cols.items()])
+    return parse_once(lines, ["line_id", "file", "line"], _rating_columns(F.col("line")))
 
 
 def parse_rating_lines(lines: DataFrame, strict: bool = False) -> DataFrame:

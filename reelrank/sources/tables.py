@@ -26,8 +26,18 @@ TABLES = (
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The raw table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The raw table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    A scan that yields fewer splits than the session has cores (a small file
+    written as one row group) is spread round-robin over the cores, so
+    parsing runs in parallel; large inputs split by themselves and are read
+    as they are.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 class Tables:

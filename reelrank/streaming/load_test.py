@@ -1,0 +1,45 @@
+"""Load test of the online scorer: replay the message table in timed batches.
+
+The topic's messages are cut into ``batches`` consecutive windows of broker
+time; each window is handed to the same per-batch scoring function the
+streaming service runs, in order, as one micro-batch.  Per batch the test
+records messages, events, processing seconds, achieved messages per second
+and the response delay measured from the moment the batch was released to
+the moment its records were produced.  Raising the window size raises the
+offered load per batch.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelrank.session import run_folder
+from reelrank.streaming import recommender, services
+
+RESULT_SCHEMA = "batch_id int, messages bigint, events bigint, delay_s double, messages_per_second double"
+
+
+def latency_load_test(spark: SparkSession, folder: str, batches: int = 8, out: str | None = None) -> DataFrame:
+    """Per-batch throughput and release-to-record delay of the online scorer."""
+    out = out or run_folder(spark, "latency-load-test")
+    state = services.serving_state(spark, folder, out)
+    messages = spark.read.parquet(f"{folder.rstrip('/')}/rating_messages.parquet")
+    bounds = messages.agg(F.min(F.unix_micros("kafka_ts")).alias("lo"), F.max(F.unix_micros("kafka_ts")).alias("hi")).first()
+    span = max(1, (bounds["hi"] or 0) - (bounds["lo"] or 0) + 1)
+    window = F.least(F.floor((F.unix_micros("kafka_ts") - F.lit(bounds["lo"] or 0)) * batches / F.lit(span)), F.lit(batches - 1))
+    messages.withColumn("window", window.cast("int")).write.mode("errorifexists").partitionBy("window").parquet(f"{out}/feed")
+    score = recommender.recommendation_batch(state, out)
+    rows = []
+    for b in range(batches):
+        batch = spark.read.parquet(f"{out}/feed").where(F.col("window") == b).drop("window")
+        released = time.time()
+        score(batch, b)
+        seconds = time.time() - released
+        log = spark.read.parquet(f"{out}/log").where(F.col("batch_id") == b)
+        n_msgs = batch.count()
+        n_events = log.count()
+        rows.append((b, n_msgs, n_events, seconds, n_msgs / seconds if seconds else None))
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
