@@ -53,7 +53,7 @@ def _signatures(planes: np.ndarray, bands: int, bits: int):
 
 
 def _bucket_top_k(threshold: float, k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(pdf):
         empty = pd.DataFrame({"item_a": pd.Series([], dtype="int32"), "item_b": pd.Series([], dtype="int32"), "sim": pd.Series([], dtype="float64")})
         if len(pdf) < 2:
             return empty

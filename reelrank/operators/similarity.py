@@ -48,7 +48,7 @@ def cosine(a: Column, b: Column) -> Column:
 
 
 def _block_pair_similarity(threshold: float, inclusive: bool):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         bi, bj = int(key[0]), int(key[1])
         left = pdf[pdf["block"] == bi]
         right = pdf[pdf["block"] == bj]

@@ -17,7 +17,7 @@ from reelrank.sources.tables import Tables
 
 def _scoring(spark: SparkSession, folder: str, exclude_key: str = "user_id") -> scoring.Scoring:
     t = Tables(spark, folder)
-    return scoring.score_events(t.events(), t.history(), t.neighbors(), t.lookup(), exclude_key=exclude_key)
+    return scoring.score_events(t.events(materialize=True), t.history(), t.neighbors(), t.lookup(), exclude_key=exclude_key)
 
 
 def recent_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def recommend_reference_exclusion(spark: SparkSession, folder: str) -> DataFrame
 def recommend_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Recommendations where each rating sees only the history older than itself."""
     t = Tables(spark, folder)
-    return as_of.recommend_as_of(t.events(), t.history(), t.neighbors(), t.lookup())
+    return as_of.recommend_as_of(t.events(materialize=True), t.history(), t.neighbors(), t.lookup())
 
 
 def history_for_event_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,13 +98,18 @@ def history_for_event_users(spark: SparkSession, folder: str) -> DataFrame:
 def response_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds from each live rating's event time until its record is produced.
 
-    The production time is taken after the scores are computed, so it
-    includes scoring time, as a per-event record would.
+    The scores are materialized first (a checkpoint in the shared folder) and
+    the production time is taken after that, so the delay includes scoring.
     """
+    import datetime as dt
+
     from reelrank.streaming.recommender import with_delay
 
-    recs = recommend(spark, folder).join(Tables(spark, folder).events().select("event_id", "received_at"), "event_id")
-    return with_delay(recs).select("event_id", "ts", "delay_s")
+    t = Tables(spark, folder)
+    events = t.events(materialize=True)
+    recs = scoring.score_events(events, t.history(), t.neighbors(), t.lookup()).recommendations()
+    recs = recs.join(events.select("event_id", "received_at"), "event_id").checkpoint(eager=True)
+    return with_delay(recs, dt.datetime.now(dt.timezone.utc)).select("event_id", "ts", "delay_s")
 
 
 def user_recent_snapshot(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
@@ -120,3 +125,18 @@ def user_recent_snapshot(spark: SparkSession, folder: str, n: int = 20) -> DataF
         F.transform("_r", lambda r: F.struct(r["item_id"].alias("item_id"), r["rating"].alias("rating"), r["ts"].alias("ts"))).alias("recent"),
         "n_total",
     )
+
+
+def user_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user with live ratings: ratings, how many got an empty list, and mean list length.
+
+    Users whose ratings mostly produce empty lists are those the item-based
+    scorer cannot serve (unknown movies, no neighbours, or everything already
+    rated).
+    """
+    recs = recommend(spark, folder)
+    return recs.groupBy(F.col("user_id")).agg(
+        F.count("*").alias("ratings"),
+        F.count_if(F.size("items") == 0).alias("empty"),
+        F.avg(F.size("items")).alias("mean_items"),
+    )

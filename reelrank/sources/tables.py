@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import checkpoint_root
 from reelrank.sources.history import read_history
 from reelrank.sources.messages import decode_rating_events
 from reelrank.sources.ratings import parse_rating_lines
@@ -53,8 +54,17 @@ class Tables:
     def ratings(self) -> DataFrame:
         return parse_rating_lines(self.raw("rating_lines"))
 
-    def events(self) -> DataFrame:
-        return decode_rating_events(self.raw("rating_messages"))
+    def events(self, materialize: bool = False) -> DataFrame:
+        """Valid live events; with ``materialize`` decoded once into the checkpoint folder.
+
+        A plan that uses the events in several branches (the scoring plan uses
+        them six times) would otherwise decode the messages once per branch.
+        """
+        events = decode_rating_events(self.raw("rating_messages"))
+        if materialize:
+            checkpoint_root(self.spark)
+            events = events.checkpoint(eager=True)
+        return events
 
     def history(self) -> DataFrame:
         return read_history(self.raw("rating_records"))

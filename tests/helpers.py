@@ -91,3 +91,11 @@ def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-9):
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     diff = [(a, b) for a, b in zip(got, want) if not _close(a, b, rel)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+
+
+def assert_rows_close(got_rows, want_rows, rel: float = 1e-9):
+    """Two collections of rows are equal as multisets, doubles within ``rel``."""
+    got, want = canonical(got_rows), canonical(want_rows)
+    assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
+    diff = [(a, b) for a, b in zip(got, want) if not _close(a, b, rel)]
+    assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
