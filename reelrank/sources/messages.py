@@ -104,11 +104,13 @@ def read_message_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
 def kafka_to_messages(kafka: DataFrame) -> DataFrame:
     """Map the Kafka source's columns onto the message schema.
 
-    ``msg_id`` must be unique and stable on replay; topic, partition and
-    offset are, so the id packs partition and offset of one topic.
+    ``msg_id`` must be unique and stable on replay.  It packs a 13-bit hash
+    of the topic, the partition (below 1,024) and the offset (below 2**40),
+    all of which a replay reproduces.
     """
+    topic_bits = F.pmod(F.xxhash64("topic"), F.lit(1 << 13)).cast("long")
     return kafka.select(
-        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+        (topic_bits * F.lit(1 << 50) + F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
@@ -117,6 +119,22 @@ def kafka_to_messages(kafka: DataFrame) -> DataFrame:
     )
 
 
+def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: list[str], **options: str) -> DataFrame:
+    """Live messages from Kafka as a stream with the message columns.
+
+    Needs the Spark Kafka connector on the classpath; offsets are tracked by
+    the streaming checkpoint of whichever query consumes the stream.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topics))
+    )
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return kafka_to_messages(reader.load())
+
+
 def read_rating_stream(messages: DataFrame, topic: str = "ratings") -> DataFrame:
     """One topic's messages, value kept byte for byte with delivery coordinates."""
     return messages.where(F.col("topic") == topic).select(

@@ -25,3 +25,22 @@ CASES = [
 def test_scoring_matches_sql(spark, fn, statement):
     folder = data_dir("sf0.01")
     assert_same_rows(fn(spark, folder), duck(folder), statement)
+
+
+def test_no_rated_movie_is_recommended(spark):
+    from pyspark.sql import functions as F
+
+    from reelrank.sources.tables import Tables
+
+    folder = data_dir("sf0.01")
+    recs = online.recommend(spark, folder)
+    offered = recs.select("user_id", F.explode("items").alias("i")).select("user_id", F.col("i.item_id").alias("item_id"))
+    rated = Tables(spark, folder).history().select("user_id", "item_id")
+    assert offered.join(rated, ["user_id", "item_id"], "left_semi").count() == 0
+
+
+def test_lists_are_ordered_by_score_then_id(spark):
+    folder = data_dir("sf0.01")
+    for r in online.recommend(spark, folder).collect():
+        keys = [(-i.score, i.item_id) for i in r["items"]]
+        assert keys == sorted(keys)
