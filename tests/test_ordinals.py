@@ -75,3 +75,29 @@ def test_as_of_recent_for_one_busy_user(spark):
         for slot, (_, v) in enumerate(sorted(seen, reverse=True)[:5], start=1):
             want[(eid, slot)] = v
     assert got == want
+
+
+def test_redelivery_numbering_with_one_hot_value(spark):
+    from reelrank.plans.reports import _delivery_order
+
+    # made-up deliveries: one payload repeated 300 times, a few others, one null payload
+    rnd = random.Random(11)
+    rows = []
+    for i in range(400):
+        value = b"hot" if i < 300 else (None if i == 399 else bytes([65 + i % 7]))
+        rows.append((i, "ratings" if i % 5 else "other", value, rnd.randint(0, 40)))
+    m = spark.createDataFrame(rows, "msg_id bigint, topic string, value binary, t int").select(
+        "msg_id", "topic", "value", F.timestamp_seconds("t").alias("kafka_ts")
+    )
+    got = {r.msg_id: (r._copy, r._first_id) for r in _delivery_order(m).collect()}
+
+    groups = {}
+    for msg_id, topic, value, t in rows:
+        if value is not None:
+            groups.setdefault((topic, value), []).append((t, msg_id))
+    want = {}
+    for members in groups.values():
+        members.sort()
+        for copy, (_, msg_id) in enumerate(members[1:], start=2):
+            want[msg_id] = (copy, members[0][1])
+    assert got == want
