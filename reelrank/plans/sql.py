@@ -6,7 +6,7 @@ with these independent statements.
 
 from __future__ import annotations
 
-from reelrank.operators.sql import USABLE_VECTORS_CTE
+from reelrank.operators.sql import EDGES_CTE, USABLE_VECTORS_CTE
 from reelrank.sources.sql import (
     HISTORY_CTE,
     MESSAGE_CHECKS_CTE,
@@ -197,3 +197,24 @@ USER_RECENT_SNAPSHOT_SQL = query(
               count(*) AS n_total
        FROM hist GROUP BY user_id""",
 )
+
+NEIGHBOR_INDEX_DIFF_SQL = query(
+    [NEIGHBOR_LINES_CTE, NEIGHBORS_CTE, USABLE_VECTORS_CTE, EDGES_CTE],
+    """, fresh AS (
+         SELECT item_a AS item_id, item_b AS neighbor_id,
+                row_number() OVER (PARTITION BY item_a ORDER BY sim DESC, item_b) AS rnk
+         FROM edges
+       ),
+       joined AS (
+         SELECT coalesce(s.item_id, f.item_id) AS item_id, s.rank AS old_rank, f.rnk AS new_rank
+         FROM neighbors s FULL OUTER JOIN (SELECT * FROM fresh WHERE rnk <= 20) f
+           ON s.item_id = f.item_id AND s.neighbor_id = f.neighbor_id
+       )
+       SELECT item_id, count(old_rank) AS served, count(new_rank) AS rebuilt,
+              count(*) FILTER (WHERE old_rank IS NULL) AS added,
+              count(*) FILTER (WHERE new_rank IS NULL) AS dropped,
+              count(*) FILTER (WHERE old_rank IS NOT NULL AND new_rank IS NOT NULL) AS kept,
+              count(*) FILTER (WHERE old_rank <> new_rank) AS moved,
+              coalesce(sum(abs(new_rank - old_rank)), 0) AS rank_shift
+       FROM joined GROUP BY item_id""",
+)
