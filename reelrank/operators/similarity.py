@@ -105,16 +105,6 @@ def item_similarity(
     return spread.groupBy("bi", "bj").applyInPandas(_block_pair_similarity(threshold, inclusive), EDGE_SCHEMA)
 
 
-def item_similarity_plain(vectors: DataFrame, threshold: float = OFFLINE_THRESHOLD, inclusive: bool = True) -> DataFrame:
-    """The same edges by a self-join with array expressions (slow; a cross-check)."""
-    a = vectors.select(F.col("id").alias("item_a"), F.col("features").alias("fa"))
-    b = vectors.select(F.col("id").alias("item_b"), F.col("features").alias("fb"))
-    pairs = a.join(b, F.col("item_a") < F.col("item_b")).select("item_a", "item_b", cosine(F.col("fa"), F.col("fb")).alias("sim"))
-    passed = F.col("sim") >= threshold if inclusive else F.col("sim") > threshold
-    half = pairs.where(passed)
-    return half.unionByName(half.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "sim"))
-
-
 def rank_neighbors(edges: DataFrame, k: int | None = K_NEIGHBORS) -> DataFrame:
     """``(item_id, rank, neighbor_id, sim)``: each item's edges by sim descending, ties to the smaller id.
 

@@ -8,6 +8,9 @@ import os
 
 import duckdb
 
+from pyspark.sql import functions as F
+
+from reelrank.operators.similarity import OFFLINE_THRESHOLD, cosine
 from reelrank.sources.tables import TABLES
 
 
@@ -99,3 +102,13 @@ def assert_rows_close(got_rows, want_rows, rel: float = 1e-9):
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     diff = [(a, b) for a, b in zip(got, want) if not _close(a, b, rel)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+
+
+def brute_force_similarity(vectors, threshold: float = OFFLINE_THRESHOLD, inclusive: bool = True):
+    """Every pair compared by a self-join with array expressions: slow, only for small test inputs."""
+    a = vectors.select(F.col("id").alias("item_a"), F.col("features").alias("fa"))
+    b = vectors.select(F.col("id").alias("item_b"), F.col("features").alias("fb"))
+    pairs = a.join(b, F.col("item_a") < F.col("item_b")).select("item_a", "item_b", cosine(F.col("fa"), F.col("fb")).alias("sim"))
+    passed = F.col("sim") >= threshold if inclusive else F.col("sim") > threshold
+    half = pairs.where(passed)
+    return half.unionByName(half.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "sim"))

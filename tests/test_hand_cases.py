@@ -6,6 +6,7 @@ All ids, vectors and ratings below are made up for the tests.
 import math
 
 import pytest
+from helpers import brute_force_similarity
 from pyspark.sql import functions as F
 
 from reelrank.operators import evaluation, scoring, serving, similarity
@@ -37,7 +38,7 @@ def _edge_key(r):
 
 
 def test_plain_similarity_matches_blocked(spark):
-    plain = similarity.item_similarity_plain(_vectors(spark))
+    plain = brute_force_similarity(_vectors(spark))
     blocked = similarity.item_similarity(_vectors(spark), blocks=3)
     assert sorted(map(_edge_key, plain.collect())) == sorted(map(_edge_key, blocked.collect()))
 

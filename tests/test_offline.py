@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from helpers import assert_same_rows, canonical, data_dir, duck
+from helpers import assert_same_rows, brute_force_similarity, canonical, data_dir, duck
 from pyspark.sql import functions as F
 
 from reelrank.operators import approximate, similarity
@@ -34,7 +34,7 @@ def test_top_k_matches_sql(spark):
 def test_edges_do_not_depend_on_block_count(spark, blocks):
     v = _vectors(spark)
     edges = similarity.item_similarity(v, blocks=blocks)
-    assert canonical(edges.collect()) == canonical(similarity.item_similarity_plain(v).collect())
+    assert canonical(edges.collect()) == canonical(brute_force_similarity(v).collect())
 
 
 def test_edges_are_symmetric_without_self_pairs(spark):
@@ -102,3 +102,26 @@ def test_als_user_factors_solve_normal_equations(spark):
         x = np.linalg.solve(a, y.T @ r)
         worst = max(worst, np.linalg.norm(x - users[u]) / max(np.linalg.norm(x), 1e-12))
     assert worst < 1e-4
+
+
+def test_approximate_neighbours_unchanged_by_bucket_splitting(spark):
+    v = _vectors(spark, "sf0.01")
+    whole = approximate.approximate_neighbors(v, 20)
+    split = approximate.approximate_neighbors(v, 20, block=5)
+    assert canonical(whole.collect()) == canonical(split.collect())
+
+
+def test_approximate_neighbours_with_one_crowded_bucket(spark):
+    # made-up vectors: 400 small perturbations of one direction, plus 100 random ones
+    rnd = np.random.default_rng(3)
+    base = rnd.standard_normal(8)
+    rows = [(i, (base + 0.01 * rnd.standard_normal(8)).tolist()) for i in range(400)]
+    rows += [(400 + i, rnd.standard_normal(8).tolist()) for i in range(100)]
+    v = similarity.usable_vectors(spark.createDataFrame(rows, "movie_id int, features array<double>"), "movie_id")
+    exact = similarity.rank_neighbors(brute_force_similarity(v), 10)
+    approx = approximate.approximate_neighbors(v, 10, block=32)
+    crowded = exact.where("item_id < 400")
+    hits = approx.join(crowded.select("item_id", "neighbor_id"), ["item_id", "neighbor_id"]).count()
+    assert hits / crowded.count() >= 0.99
+    check = approx.join(exact.select("item_id", "neighbor_id", F.col("sim").alias("s2")), ["item_id", "neighbor_id"])
+    assert check.where(F.abs(F.col("sim") - F.col("s2")) > 1e-9 * F.abs("s2")).count() == 0
