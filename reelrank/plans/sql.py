@@ -218,3 +218,21 @@ NEIGHBOR_INDEX_DIFF_SQL = query(
               coalesce(sum(abs(new_rank - old_rank)), 0) AS rank_shift
        FROM joined GROUP BY item_id""",
 )
+
+USER_TASTE_DRIFT_SQL = query(
+    [MESSAGE_CHECKS_CTE, EVENTS_CTE, HISTORY_CTE],
+    """, live AS (
+         SELECT user_id, count(*) AS live_ratings, avg(rating) AS live_mean,
+                avg(CASE WHEN rating >= 3.0 THEN 1.0 ELSE 0.0 END) AS live_liked
+         FROM (SELECT DISTINCT user_id, item_id, rating, ts FROM events) GROUP BY user_id
+       ),
+       stored AS (
+         SELECT user_id, count(*) AS stored_ratings, avg(rating) AS stored_mean,
+                avg(CASE WHEN rating >= 3.0 THEN 1.0 ELSE 0.0 END) AS stored_liked
+         FROM hist GROUP BY user_id
+       )
+       SELECT l.user_id, live_ratings, live_mean, live_liked, stored_ratings, stored_mean, stored_liked,
+              live_mean - stored_mean AS mean_shift, live_liked - stored_liked AS liked_shift,
+              abs(live_mean - stored_mean) >= 1.0 OR abs(live_liked - stored_liked) >= 0.5 AS drifted
+       FROM live l LEFT JOIN stored s ON s.user_id = l.user_id""",
+)
