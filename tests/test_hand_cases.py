@@ -3,13 +3,17 @@
 All ids, vectors and ratings below are made up for the tests.
 """
 
+import datetime as dt
 import math
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from helpers import brute_force_similarity
 from pyspark.sql import functions as F
 
 from reelrank.operators import evaluation, scoring, serving, similarity
+from reelrank.plans import reports
 from reelrank.sources.history import read_history
 from reelrank.sources.messages import decode_rating_events, rating_message_rejects
 from reelrank.sources.ratings import MalformedInputError, parse_rating_lines, rating_line_rejects
@@ -153,3 +157,40 @@ def test_index_file_edge_cases(spark):
     assert got == [(4, 5, 0.8), (4, 6, 0.7), (5, 4, 0.5)]
     rejects = sorted((r.file, r.line_no, r.item_id, r.reason) for r in serving_file_rejects(nb, sims).collect())
     assert rejects == [("neighbor", 2, 8, "malformed"), ("neighbor", 4, 9, "superseded"), ("neighbor", 6, None, "malformed")]
+
+
+def test_user_taste_drift_counts_a_redelivery_once(spark, tmp_path):
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    values = ["1|10|1|1772323200000", "1|11|2|1772323201000", "1|10|1|1772323200000", "2|12|4|1772323202000", "3|13|2|1772323203000", "x|y"]
+    messages = pa.table(
+        {
+            "msg_id": pa.array(range(len(values)), pa.int64()),
+            "topic": ["ratings"] * len(values),
+            "kafka_partition": pa.array([0] * len(values), pa.int32()),
+            "kafka_offset": pa.array(range(len(values)), pa.int64()),
+            "value": values,
+            "kafka_ts": pa.array([t0 + dt.timedelta(seconds=i) for i in range(len(values))], pa.timestamp("us", tz="UTC")),
+        }
+    )
+    stored = [(1, 20, 5.0), (1, 21, 5.0), (1, 22, 4.0), (2, 23, 3.0), (2, 24, 4.0)]
+    records = pa.table(
+        {
+            "record_id": [f"r{i}" for i in range(len(stored))],
+            "user_id": pa.array([s[0] for s in stored], pa.int64()),
+            "movie_id": pa.array([s[1] for s in stored], pa.int64()),
+            "rate": [s[2] for s in stored],
+            "ts_millis": pa.array([1700000000000 + i for i in range(len(stored))], pa.int64()),
+        }
+    )
+    pq.write_table(messages, str(tmp_path / "rating_messages.parquet"))
+    pq.write_table(records, str(tmp_path / "rating_records.parquet"))
+    rows = {r.user_id: r for r in reports.user_taste_drift(spark, str(tmp_path)).collect()}
+    assert sorted(rows) == [1, 2, 3]
+    one = rows[1]
+    assert (one.live_ratings, one.live_mean, one.live_liked) == (2, 1.5, 0.0)
+    assert one.stored_ratings == 3 and math.isclose(one.stored_mean, 14.0 / 3) and one.stored_liked == 1.0
+    assert math.isclose(one.mean_shift, 1.5 - 14.0 / 3) and one.liked_shift == -1.0 and one.drifted is True
+    two = rows[2]
+    assert (two.mean_shift, two.liked_shift, two.drifted) == (0.5, 0.0, False)
+    three = rows[3]
+    assert three.stored_ratings is None and three.mean_shift is None and three.drifted is None
