@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.text import materialize
+from reelrank.llm.text import materialize, whole_row
 
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
@@ -98,8 +98,8 @@ def repeated_lines(lines: DataFrame, min_documents: int) -> DataFrame:
 
 
 def pack_bitmap(dropped: list[int]) -> bytes:
-    """A compressed bitmap with a 1 for each line to keep; it ends at the last dropped line."""
-    keep = np.ones(max(dropped) + 1, bool)
+    """A compressed bitmap with a 1 for each line to keep; it ends with the byte of the last dropped line."""
+    keep = np.ones(8 * (max(dropped) // 8 + 1), bool)
     keep[dropped] = False
     return zlib.compress(np.packbits(keep).tobytes())
 
@@ -133,13 +133,12 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_docum
     def cut(texts: pd.Series, bitmaps: pd.Series) -> pd.Series:
         return pd.Series([None if b is None else kept_lines(t, b) for t, b in zip(texts, bitmaps)], dtype=object)
 
-    bitmaps = keep_bitmaps(docs, min_length, min_documents).select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep"))
-    same = (F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)) == F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
-    rest = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
-    joined = docs.select(*rest).join(bitmaps, same, "left")
+    rows = docs.select(whole_row(docs, "n_lines", "n_dropped"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("text_hash"))
+    joined = rows.join(keep_bitmaps(docs, min_length, min_documents), ["doc", "text_hash"], "left")
     # rows that lose nothing send no text to Python
-    joined = joined.withColumn("_cut", F.pandas_udf(cut, "string")(F.when(F.col("_keep").isNotNull(), F.col("text")), "_keep"))
-    text = F.when(F.col("_keep").isNull(), F.col("text")).otherwise(F.col("_cut"))
-    n_lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long")
-    columns = [text.alias(c) if c == "text" else F.col(c) for c in rest]
-    return joined.select(*columns, n_lines.alias("n_lines"), F.coalesce("_dropped", F.lit(0)).cast("long").alias("n_dropped"))
+    once = F.pandas_udf(cut, "string").asNondeterministic()  # keeps a later filter on the text from cutting again
+    joined = joined.withColumn("cut", once(F.when(F.col("keep").isNotNull(), F.col("row.text")), "keep"))
+    text = F.when(F.col("keep").isNull(), F.col("row.text")).otherwise(F.col("cut"))
+    n_lines = F.size(F.split(F.coalesce("row.text", F.lit("")), "\n")).cast("long")
+    cut_rows = joined.select(F.col("row").withField("text", text).alias("row"), n_lines.alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"))
+    return cut_rows.select("row.*", "n_lines", "n_dropped")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.text import materialize, word_count
+from reelrank.llm.text import materialize, whole_row, word_count
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -98,6 +98,12 @@ def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(plan) if small else plan, F.col("source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
 
 
+def _times(max_repeats: int) -> Column:
+    """How often a row with its source's plan is taken."""
+    extra = F.shiftrightunsigned("hash", 64 - BITS * LEVELS) < F.col("threshold")
+    return F.least(F.lit(max_repeats), F.col("repeats") + extra.cast("int"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How often the mixture takes each document: (doc_id, size, source_size, target, repeats).
 
@@ -109,17 +115,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("hash"))
     rows = materialize(rows)
     taken = _with_plan(rows, mixing_plan(rows, weights, max_repeats))
-    extra = F.shiftrightunsigned("hash", 64 - BITS * LEVELS) < F.col("threshold")
-    return taken.select("doc_id", "size", "source_size", "target", F.least(F.lit(max_repeats), F.col("repeats") + extra.cast("int")).alias("repeats"))
+    return taken.select("doc_id", "size", "source_size", "target", _times(max_repeats).alias("repeats"))
 
 
 def take_mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mixed corpus: every document as many times as the mixture takes it, columns unchanged."""
-    rows = docs.select("source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("hash"))
-    plan = mixing_plan(materialize(rows), weights, max_repeats).select("source", "repeats", "threshold")
-    plan = plan.select(F.col("source").alias("_mix_source"), F.col("repeats").alias("_mix_repeats"), F.col("threshold").alias("_mix_threshold"))
-    small = plan.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
-    extra = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - BITS * LEVELS) < F.col("_mix_threshold")
-    joined = docs.join(F.broadcast(plan) if small else plan, F.col("source").eqNullSafe(F.col("_mix_source")))
-    copies = F.array_repeat(F.lit(0), F.least(F.lit(max_repeats), F.col("_mix_repeats") + extra.cast("int")))
-    return joined.withColumn("_mix_copy", F.explode(copies)).select(*docs.columns)
+    key = F.xxhash64("doc_id", "text").alias("hash")
+    rows = materialize(docs.select("source", word_count(F.col("text")).alias("size"), key))
+    taken = _with_plan(docs.select(whole_row(docs), "source", key), mixing_plan(rows, weights, max_repeats))
+    copies = F.array_repeat(F.lit(0), _times(max_repeats))
+    return taken.select("row", F.explode(copies).alias("copy")).select("row.*")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
-from reelrank.llm.text import materialize, mix, word_hashes
+from reelrank.llm.text import materialize, mix, whole_row, word_hashes
 
 WORDS = 5
 MIN_PERCENT = 80
@@ -50,7 +50,7 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
             if b - a >= words:
                 yield np.unique(grams[a : b - words + 1])
             elif b > a:
-                total = sum((hashes[a + i] * factors[i] for i in range(b - a)), np.zeros(1, np.uint64))
+                total = (hashes[a:b] * np.array(factors[: b - a])).sum(dtype=np.uint64, keepdims=True)
                 yield mix(total + np.uint64(b - a))
             else:
                 yield np.zeros(0, np.uint64)
@@ -214,9 +214,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: one row of each component stays, unchanged."""
-    kept = near_duplicate_groups(docs).where("first").groupBy("doc_id", "text_hash").agg(F.count("*").alias("_copies"))
-    kept = kept.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("_copies"))
-    found = docs.withColumn("_text_hash", F.xxhash64("text")).join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
+    kept = near_duplicate_groups(docs).where("first").select("doc_id", "text_hash").distinct()
+    rows = docs.select(whole_row(docs), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
+    found = rows.join(kept, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")))
     # rows that repeat both id and text are one document; those without words each stand alone
-    own = F.when(~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"), F.monotonically_increasing_id())
-    return found.withColumn("_own", own).dropDuplicates(["_id", "_hash", "_own"]).select(*docs.columns)
+    own = F.when(~F.coalesce(F.col("row.text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"), F.monotonically_increasing_id())
+    return found.withColumn("own", own).dropDuplicates(["own_id", "own_hash", "own"]).select("row.*")

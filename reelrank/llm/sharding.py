@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.text import bind, materialize
+from reelrank.llm.text import bind, materialize, whole_row
 
 SHARDS = 16
 TOLERANCE = 0.005
@@ -127,28 +127,27 @@ def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOL
     empty table gives an empty result.
     """
     spark = docs.sparkSession
-    keyed = docs.withColumns(
-        {
-            "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1,
-            "_text_hash": F.xxhash64("text"),
-            "_id_hash": F.xxhash64("doc_id"),
-        }
+    keyed = docs.select(
+        whole_row(docs, "size", "shard", "slot"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
+        F.xxhash64("text").alias("text_hash"),
+        F.xxhash64("doc_id").alias("id_hash"),
     )
-    rows = materialize(keyed.select(F.col("_text_hash").alias("text_hash"), F.col("_id_hash").alias("id_hash"), "size"))
+    rows = materialize(keyed.select("text_hash", "id_hash", "size"))
     per_shard = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards)
     splitters = find_splitters(rows, shards * per_shard, shards, tolerance)
     table = _pieces([s.key or (0, 0) for s in splitters])
-    pieces = spark.createDataFrame(table, "_cell int, _first int, _edges array<struct<a:long,b:long>>")
+    pieces = spark.createDataFrame(table, "cell int, first int, edges array<struct<a:long,b:long>>")
     starts = [0, *(s.rows_before for s in splitters)]
     offsets = F.lit([start - starts[i - i % per_shard] for i, start in enumerate(starts)] if splitters else [0])
-    cell = F.shiftrightunsigned("_text_hash", 64 - FIRST_BITS).cast("int")
-    here = F.struct(_ordered(F.col("_text_hash")).alias("a"), _ordered(F.col("_id_hash")).alias("b"))
-    passed = bind(here, lambda at: F.size(F.filter("_edges", lambda edge: edge <= at)))
-    placed = keyed.join(F.broadcast(pieces), cell == F.col("_cell")).withColumn("_piece", F.col("_first") + passed)
-    within = F.row_number().over(Window.partitionBy("_piece").orderBy(_ordered(F.col("_text_hash")), _ordered(F.col("_id_hash")))) - 1
-    placed = placed.withColumn("shard", F.floor(F.col("_piece") / per_shard).cast("int"))
-    placed = placed.withColumn("slot", (F.get(offsets, F.col("_piece")) + within).cast("long"))
-    return placed.select(*[c for c in docs.columns if c.lower() not in ("size", "shard", "slot")], "size", "shard", "slot")
+    cell = F.shiftrightunsigned("text_hash", 64 - FIRST_BITS).cast("int")
+    here = F.struct(_ordered(F.col("text_hash")).alias("a"), _ordered(F.col("id_hash")).alias("b"))
+    passed = bind(here, lambda at: F.size(F.filter("edges", lambda edge: edge <= at)))
+    placed = keyed.join(F.broadcast(pieces), cell == F.col("cell")).withColumn("piece", F.col("first") + passed)
+    within = F.row_number().over(Window.partitionBy("piece").orderBy(_ordered(F.col("text_hash")), _ordered(F.col("id_hash")))) - 1
+    placed = placed.withColumn("shard", F.floor(F.col("piece") / per_shard).cast("int"))
+    placed = placed.withColumn("slot", (F.get(offsets, F.col("piece")) + within).cast("long"))
+    return placed.select("row.*", "size", "shard", "slot")
 
 
 def _pieces(keys: list[tuple[int, int]]) -> list[tuple]:

@@ -39,6 +39,11 @@ def bind(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def whole_row(table: DataFrame, *without: str) -> Column:
+    """All columns but the named ones as one struct, so that working columns clash with none of them."""
+    return F.struct(*[F.col(f"`{c}`") for c in table.columns if c.lower() not in without]).alias("row")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """The same rows read from files in the shared checkpoint folder, without their lineage."""
     checkpoint_root(df.sparkSession)
