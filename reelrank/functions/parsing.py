@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain integer: optional minus sign and digits, nothing else.
-PLAIN_INT = r"^-?[0-9]+$"
+# A plain integer: optional minus sign and digits, nothing else.  "$" would also accept a newline at the end.
+PLAIN_INT = r"^-?[0-9]+\z"
 # A decimal number with optional sign, fraction and exponent (no NaN/Infinity).
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Calendar date written as YYYY-MM-DD.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1

@@ -16,6 +16,8 @@ Returned similarities are exact; only recall is approximate.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -84,27 +86,40 @@ def _block_pair_top_k(threshold: float, k: int):
     return run
 
 
+def banding(items: int) -> tuple[int, int]:
+    """Bands and bits for a catalogue: about eight items to a bucket of evenly spread vectors.
+
+    Longer keys miss more neighbours, so the number of bands grows with the
+    square root of the bucket count.  The pairs compared then grow with the
+    power 1.5 of the catalogue, not with its square.
+    """
+    bits = max(4, round(math.log2(max(items, 1) / 8)))
+    return round(2 ** (bits / 2 + 1)), bits
+
+
 def approximate_neighbors(
     vectors: DataFrame,
     k: int = K_NEIGHBORS,
     threshold: float = OFFLINE_THRESHOLD,
-    bands: int = 32,
-    bits: int = 6,
+    bands: int | None = None,
+    bits: int | None = None,
     seed: int = 17,
     block: int = BLOCK,
 ) -> DataFrame:
     """``(item_id, rank, neighbor_id, sim)``: up to ``k`` approximate neighbours per item.
 
     ``vectors`` comes from :func:`reelrank.operators.similarity.usable_vectors`.
-    The hyperplanes are a ``dims x bands*bits`` matrix fixed by ``seed``; its
-    size depends on the parameters, not on the data.
+    The hyperplanes are a ``dims x bands*bits`` matrix fixed by ``seed``.  By
+    default both numbers grow with the catalogue (see :func:`banding`).
 
     A bucket with more than ``block`` items (many near-identical vectors) is
     split into hash sub-blocks, and every pair of its sub-blocks is one group,
     so no group holds more than ``2 * block`` rows.  The bucket sizes form a
     table of at most ``bands * 2**bits`` rows, which is broadcast.
     """
-    dims = vectors.select(F.max(F.size("features"))).first()[0] or 1
+    dims, items = vectors.select(F.max(F.size("features")), F.count("*")).first()
+    dims, default = dims or 1, banding(items)
+    bands, bits = bands or default[0], bits or default[1]
     planes = _hyperplanes(dims, bands, bits, seed)
     keys = vectors.select("id", "features", "norm").mapInPandas(
         _signatures(planes, bands, bits), "id int, band int, bucket long, features array<double>, norm double"

@@ -47,7 +47,7 @@ def cosine(a: Column, b: Column) -> Column:
     return dot / (norm(a) * norm(b))
 
 
-def _block_pair_similarity(threshold: float, inclusive: bool):
+def _block_pair_similarity(threshold: float, inclusive: bool, k: int | None):
     def run(key, pdf):
         bi, bj = int(key[0]), int(key[1])
         left = pdf[pdf["block"] == bi]
@@ -68,6 +68,11 @@ def _block_pair_similarity(threshold: float, inclusive: bool):
         xa, xb, s = xa[distinct], xb[distinct], s[distinct]
         if bi != bj:
             xa, xb, s = np.concatenate([xa, xb]), np.concatenate([xb, xa]), np.concatenate([s, s])
+        if k is not None:
+            order = np.lexsort((xb, -s, xa))
+            xa, xb, s = xa[order], xb[order], s[order]
+            best = np.arange(len(xa)) - np.searchsorted(xa, xa) < k
+            xa, xb, s = xa[best], xb[best], s[best]
         return pd.DataFrame({"item_a": xa.astype("int32"), "item_b": xb.astype("int32"), "sim": s.astype("float64")})
 
     return run
@@ -84,13 +89,16 @@ def item_similarity(
     inclusive: bool = True,
     blocks: int | None = None,
     block_size: int = BLOCK_SIZE,
+    k: int | None = None,
 ) -> DataFrame:
     """Directed edges ``(item_a, item_b, sim)`` of distinct items with sim past the threshold.
 
     ``vectors`` is the output of :func:`usable_vectors`.  Both directions of
     every pair appear, with the same value; there are no self pairs.  When
     ``blocks`` is not given it is derived from the item count (one small
-    aggregate), which also checks that every vector has the same length.
+    aggregate), which also checks that every vector has the same length.  With
+    ``k``, a block pair gives only each item's ``k`` best edges, which is all
+    that a later ranking of the top ``k`` needs.
     """
     if blocks is None:
         stats = vectors.agg(F.count("*").alias("n"), F.min(F.size("features")).alias("lo"), F.max(F.size("features")).alias("hi")).first()
@@ -102,7 +110,7 @@ def item_similarity(
     spread = spread.select(
         F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"), "block", "id", "features", "norm"
     )
-    return spread.groupBy("bi", "bj").applyInPandas(_block_pair_similarity(threshold, inclusive), EDGE_SCHEMA)
+    return spread.groupBy("bi", "bj").applyInPandas(_block_pair_similarity(threshold, inclusive, k), EDGE_SCHEMA)
 
 
 def rank_neighbors(edges: DataFrame, k: int | None = K_NEIGHBORS) -> DataFrame:

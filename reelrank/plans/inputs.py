@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import run_folder
 from reelrank.sources import messages, ratings, recommendation_log, serving_files
 from reelrank.sources.tables import Tables
 
 
 def parse_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed ratings of every valid line of both rating files, item and user swapped into place."""
-    return ratings.parse_rating_lines(Tables(spark, folder).raw("rating_lines"))
+    return ratings.parse_rating_lines(Tables(spark, folder).raw("rating_lines"), f"{run_folder(spark, 'rating-lines')}/rejects")
 
 
 def rating_line_rejects(spark: SparkSession, folder: str) -> DataFrame:

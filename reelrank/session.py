@@ -8,7 +8,6 @@ local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -63,7 +62,4 @@ def run_folder(spark: SparkSession, job: str, label: str | None = None) -> str:
     is made, so repeated runs never collide.
     """
     label = label or time.strftime("%Y%m%d-%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    path = f"{checkpoint_root(spark)}/reelrank/{job}/{label}"
-    if path.startswith("/"):
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/reelrank/{job}/{label}"

@@ -31,18 +31,17 @@ def read_history(records: DataFrame) -> DataFrame:
     )
 
 
-def history_for_users(history: DataFrame, users: DataFrame) -> DataFrame:
-    """History rows of the users in ``users`` (a left-semi join, each row once).
-
-    This is the per-batch lookup of the online scorer: the semi join is pushed
-    below every later window and join, so only the active users' rows move.
-    """
-    return history.join(users.select("user_id"), "user_id", "left_semi")
+def with_written_back(records: DataFrame, written: DataFrame) -> DataFrame:
+    """Exported documents and written-back ratings as one table of documents, which the scorer can read."""
+    columns = ["record_id", "user_id", "movie_id", "rate", "ts_millis"]
+    back = written.withColumn("record_id", F.format_string("event-%020d", "event_id"))
+    return records.select(*columns).unionByName(back.select(*columns))
 
 
-def history_to_documents(events: DataFrame) -> DataFrame:
+def history_to_documents(events: DataFrame, *keep: str) -> DataFrame:
     """Events in the stored-document layout, for writing ratings back to history."""
     return events.select(
+        *keep,
         "event_id",
         F.col("user_id").cast("long").alias("user_id"),
         F.col("item_id").cast("long").alias("movie_id"),

@@ -101,16 +101,19 @@ def read_message_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
     )
 
 
-def kafka_to_messages(kafka: DataFrame) -> DataFrame:
+def kafka_to_messages(kafka: DataFrame, topics: list[str]) -> DataFrame:
     """Map the Kafka source's columns onto the message schema.
 
-    ``msg_id`` must be unique and stable on replay.  It packs a 13-bit hash
-    of the topic, the partition (below 1,024) and the offset (below 2**40),
-    all of which a replay reproduces.
+    ``msg_id`` must be unique and stable on replay.  It packs the topic's place
+    in ``topics`` (keep their order between runs), the partition (below 32,768)
+    and the offset (below 2**40).  A message beyond these limits or of another
+    topic fails the query, as its id could repeat one in use.
     """
-    topic_bits = F.pmod(F.xxhash64("topic"), F.lit(1 << 13)).cast("long")
+    place = F.array_position(F.array(*[F.lit(t) for t in topics]), F.col("topic")) - 1
+    packed = place * F.lit(1 << 55) + F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")
+    fits = place.between(0, 255) & F.col("partition").between(0, (1 << 15) - 1) & F.col("offset").between(0, (1 << 40) - 1)
     return kafka.select(
-        (topic_bits * F.lit(1 << 50) + F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+        F.when(fits, packed).otherwise(F.raise_error(F.lit("message id out of range")).cast("long")).alias("msg_id"),
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
@@ -132,7 +135,7 @@ def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: lis
     )
     for k, v in options.items():
         reader = reader.option(k, v)
-    return kafka_to_messages(reader.load())
+    return kafka_to_messages(reader.load(), topics)
 
 
 def read_rating_stream(messages: DataFrame, topic: str = "ratings") -> DataFrame:

@@ -44,21 +44,26 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
     return parse_once(lines, ["line_id", "file", "line"], _rating_columns(F.col("line")))
 
 
-def parse_rating_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed ratings ``(line_id, file, user_id, item_id, rating, rated_on)``.
+def valid_ratings(lines: DataFrame) -> DataFrame:
+    """Typed ratings ``(line_id, file, user_id, item_id, rating, rated_on)`` of the lines that parse."""
+    valid = classify_rating_lines(lines).where(F.col("reason").isNull())
+    return valid.select("line_id", "file", "user_id", "item_id", "rating", "rated_on")
 
-    With ``strict=True`` a malformed line raises :class:`MalformedInputError`
-    (one extra pass over the input); otherwise malformed lines are skipped and
-    :func:`rating_line_rejects` lists them.
+
+def parse_rating_lines(lines: DataFrame, rejects: str | None = None) -> DataFrame:
+    """The valid ratings of ``lines``; no malformed line goes unnoticed.
+
+    Malformed lines are written to the new folder ``rejects`` with their
+    reasons.  Without such a folder, one malformed line raises
+    :class:`MalformedInputError`.
     """
-    classified = classify_rating_lines(lines)
-    if strict:
-        bad = classified.where(F.col("reason").isNotNull()).select("line_id", "reason").limit(1).collect()
+    if rejects:
+        rating_line_rejects(lines).write.parquet(rejects)
+    else:
+        bad = classify_rating_lines(lines).where(F.col("reason").isNotNull()).select("line_id", "reason").limit(1).collect()
         if bad:
             raise MalformedInputError(f"malformed rating line {bad[0]['line_id']}: {bad[0]['reason']}")
-    return classified.where(F.col("reason").isNull()).select(
-        "line_id", "file", "user_id", "item_id", "rating", "rated_on"
-    )
+    return valid_ratings(lines)
 
 
 def rating_line_rejects(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.session import checkpoint_root
 from reelrank.sources.history import read_history
 from reelrank.sources.messages import decode_rating_events
-from reelrank.sources.ratings import parse_rating_lines
+from reelrank.sources.ratings import valid_ratings
 from reelrank.sources.serving_files import lookup_edges, parse_neighbor_lists, parse_similarity_lists
 
 TABLES = (
@@ -27,18 +27,8 @@ TABLES = (
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The raw table ``name`` stored as ``<folder>/<name>.parquet``.
-
-    A scan that yields fewer splits than the session has cores (a small file
-    written as one row group) is spread round-robin over the cores, so
-    parsing runs in parallel; large inputs split by themselves and are read
-    as they are.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """The raw table ``name`` stored as ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
@@ -52,7 +42,7 @@ class Tables:
         return table(self.spark, self.folder, name)
 
     def ratings(self) -> DataFrame:
-        return parse_rating_lines(self.raw("rating_lines"))
+        return valid_ratings(self.raw("rating_lines"))
 
     def events(self, materialize: bool = False) -> DataFrame:
         """Valid live events; with ``materialize`` decoded once into the checkpoint folder.

@@ -6,13 +6,13 @@ from helpers import assert_same_rows, data_dir, duck
 from reelrank.sources import sql
 from reelrank.sources.history import read_history
 from reelrank.sources.messages import decode_rating_events, rating_message_rejects
-from reelrank.sources.ratings import parse_rating_lines, rating_line_rejects
+from reelrank.sources.ratings import rating_line_rejects, valid_ratings
 from reelrank.sources.recommendation_log import latest_recommendations, parse_prior_recommendations
 from reelrank.sources.serving_files import parse_neighbor_lists, parse_similarity_lists, serving_file_rejects
 from reelrank.sources.tables import Tables
 
 CASES = [
-    ("rating_lines", parse_rating_lines, sql.PARSE_RATING_LINES_SQL),
+    ("rating_lines", valid_ratings, sql.PARSE_RATING_LINES_SQL),
     ("rating_lines", rating_line_rejects, sql.RATING_LINE_REJECTS_SQL),
     ("rating_messages", decode_rating_events, sql.DECODE_RATING_EVENTS_SQL),
     ("rating_messages", rating_message_rejects, sql.RATING_MESSAGE_REJECTS_SQL),
@@ -40,6 +40,6 @@ def test_serving_file_rejects_match_sql(spark):
 def test_every_line_is_either_parsed_or_rejected(spark):
     t = Tables(spark, data_dir("sf0.01"))
     lines = t.raw("rating_lines")
-    assert parse_rating_lines(lines).count() + rating_line_rejects(lines).count() == lines.count()
+    assert valid_ratings(lines).count() + rating_line_rejects(lines).count() == lines.count()
     msgs = t.raw("rating_messages")
     assert decode_rating_events(msgs).count() + rating_message_rejects(msgs).count() == msgs.count()
