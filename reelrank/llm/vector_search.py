@@ -23,7 +23,9 @@ from reelrank.llm.text import materialize
 K = 10
 SCALE = 1024
 QUERY_BLOCK = 4096
-LONGEST = 2048
+LONGEST = 1024
+SLICE = 256
+PAIRS = 1 << 16
 HEAD_SHARE = 4
 SLACK = 1e-9
 
@@ -94,7 +96,10 @@ class QueryBlock:
         q = on[q]
         other = self.ids[q] != ids[v]
         q, v = q[other], v[other]
-        score = np.einsum("ij,ij->i", self.vectors[q], vectors[v])
+        score = np.empty(len(q), np.int64)
+        for at in range(0, len(q), PAIRS):  # ties can let all pairs through
+            part = slice(at, at + PAIRS)
+            score[part] = np.einsum("ij,ij->i", self.vectors[q[part]], vectors[v[part]])
         q, score, found = (np.concatenate(x) for x in zip(best, (q, score, ids[v])))
         order = np.lexsort((found, -score, q))
         q, score, found = q[order], score[order], found[order]
@@ -152,7 +157,9 @@ def _query_block(part: pa.Table, longest: pa.Table, turn: np.ndarray, k: int) ->
     """Queries whose scores with the longest vectors already set what others must reach."""
     ids, vectors = _columns(part, len(turn))
     block = QueryBlock(ids, vectors, turn, k, np.full(len(ids), -np.inf))
-    block.search(*_columns(longest, len(turn)), nothing(), block.least)
+    best, (other, rows) = nothing(), _columns(longest, len(turn))
+    for at in range(0, len(other), SLICE):
+        best = block.search(other[at : at + SLICE], rows[at : at + SLICE], best, block.least)
     return block
 
 
@@ -164,8 +171,8 @@ def _search_block(vectors: DataFrame, block: QueryBlock) -> DataFrame:
         least = queries.least.copy()
         for batch in batches:
             ids, rows = batch.column(0).to_numpy(), _matrix(batch.column(1), len(queries.turn))
-            for at in range(0, len(ids), LONGEST):
-                best = queries.search(ids[at : at + LONGEST], rows[at : at + LONGEST], best, least)
+            for at in range(0, len(ids), SLICE):
+                best = queries.search(ids[at : at + SLICE], rows[at : at + SLICE], best, least)
         yield pa.record_batch({"query_id": queries.ids[best[0]], "vec_id": best[2], "score": best[1]})
 
     return vectors.select("vec_id", "vector").mapInArrow(search, "query_id long, vec_id long, score long")
