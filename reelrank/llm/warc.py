@@ -8,6 +8,7 @@ and reports the bytes in between as a gap.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -26,6 +27,7 @@ GZIP_MEMBER = b"\x1f\x8b\x08"
 START = re.compile(rb"WARC/\d\.\d\r\n|\x1f\x8b\x08")
 LEAST_REVISIT = 0
 RECORDS_PER_FILE = 5_000
+READ_BYTES = 1 << 16
 TYPES = ("response", "revisit")
 
 RECORD_SCHEMA = "archive string, at long, length long, gap string, record_type string, record_id string, refers_to string, payload_bytes long, payload_digest string, payload binary"
@@ -76,6 +78,28 @@ def _plain_record(data: bytes, at: int) -> Record:
     return Record(at, stop + len(RECORD_END) - at, None, headers, payload)
 
 
+def write_member(record: bytes) -> bytes:
+    """A record as a gzip member of its own; the bytes always end in a zero.
+
+    A member ends in the high byte of its length, which is zero below 16 MB.
+    Longer records are followed by an empty member.
+    """
+    member = gzip.compress(record, 6, mtime=0)
+    return member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0)
+
+
+def _read_member(data: bytes, at: int) -> tuple[bytes, int]:
+    """Content of the gzip member that starts at ``at``, and where it ends."""
+    member, parts = zlib.decompressobj(31), []
+    while not member.eof:
+        if at >= len(data):
+            raise ValueError("gzip member is cut short")
+        piece = data[at : at + READ_BYTES]
+        parts.append(member.decompress(piece))
+        at += len(piece)
+    return b"".join(parts), at - len(member.unused_data)
+
+
 def read_records(data: bytes) -> Iterator[Record]:
     """All intact records of an archive and the gaps between them, in order.
 
@@ -86,11 +110,8 @@ def read_records(data: bytes) -> Iterator[Record]:
         found: list[Record] = []
         try:
             if data.startswith(GZIP_MEMBER, at):
-                member = zlib.decompressobj(31)
-                inner = member.decompress(memoryview(data)[at:])
-                if not member.eof:
-                    raise ValueError("gzip member is cut short")
-                found, after = list(read_records(inner)), len(data) - len(member.unused_data)
+                inner, after = _read_member(data, at)
+                found = list(read_records(inner))
             elif START.match(data, at):
                 found = [_plain_record(data, at)]
                 after = at + found[0].length
@@ -114,6 +135,8 @@ def read_records(data: bytes) -> Iterator[Record]:
 def write_archives(pages: DataFrame, path: str, least_revisit: int = LEAST_REVISIT, per_file: int = RECORDS_PER_FILE) -> None:
     """Write (page_id, url, html) rows as WARC files into the new folder ``path``.
 
+    Every record is a gzip member of its own, so damage to one spares the others.
+
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one
     with the largest page_id is a response with the payload; the others are
     revisits that refer to it.  Smaller payloads are always written.  A null
@@ -141,11 +164,12 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = LEAST_REVIS
                     "WARC-Payload-Digest": f"sha1:{digest(payload)}",
                     "X-Payload-Length": len(payload),
                 }
-                out.append(format_record(headers, block).decode())
-            yield pa.record_batch({"value": pa.array(out, pa.string())})
+                out.append(write_member(format_record(headers, block) + RECORD_END)[:-1])
+            yield pa.record_batch({"value": pa.array(out, pa.binary())})
 
-    # the text writer puts the separator behind every record, and works on any file system Spark knows
-    marked.mapInArrow(encode, "value string").write.option("lineSep", RECORD_END.decode()).option("maxRecordsPerFile", per_file).text(path)
+    # the text writer works on any file system Spark knows; its separator is the zero that ends every member
+    members = marked.mapInArrow(encode, "value binary").select(F.col("value").cast("string"))
+    members.write.option("lineSep", "\0").option("maxRecordsPerFile", per_file).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
