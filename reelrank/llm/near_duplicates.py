@@ -214,9 +214,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: one row of each component stays, unchanged."""
-    kept = near_duplicate_groups(docs).where("first").select("doc_id", "text_hash").distinct()
-    rows = docs.select(whole_row(docs), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
-    found = rows.join(kept, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")))
+    kept = near_duplicate_groups(docs).where("first").select(F.struct("doc_id", "text_hash").alias("key")).distinct()
+    wordless = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    rows = docs.where(~wordless).select(whole_row(docs), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
     # rows that repeat both id and text are one document; those without words each stand alone
-    own = F.when(~F.coalesce(F.col("row.text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"), F.monotonically_increasing_id())
-    return found.withColumn("own", own).dropDuplicates(["own_id", "own_hash", "own"]).select("row.*")
+    found = rows.dropDuplicates(["key"]).join(kept, "key", "left_semi")
+    return found.select("row.*").union(docs.where(wordless))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelrank.session import checkpoint_root
 
+REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPACES = r"[\x20\x09-\x0D]+"
 
 _WORD_BASE = 0x9E3779B97F4A7C15
@@ -45,9 +46,18 @@ def whole_row(table: DataFrame, *without: str) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """The same rows read from files in the shared checkpoint folder, without their lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """The same rows read from files in the shared checkpoint folder, without their lineage.
+
+    Nothing reads the shuffle files behind them again, so these are removed at once.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(REMOVE_SHUFFLE_FILES, "false")
+    spark.conf.set(REMOVE_SHUFFLE_FILES, "true")
+    try:
+        return df.select("*").checkpoint()  # a new plan, which takes up the setting
+    finally:
+        spark.conf.set(REMOVE_SHUFFLE_FILES, before)
 
 
 @lru_cache(maxsize=1)
