@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelrank.session import checkpoint_root
 
 REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BROADCAST_ROWS = 1 << 19
 SPACES = r"[\x20\x09-\x0D]+"
 
 _WORD_BASE = 0x9E3779B97F4A7C15
@@ -60,6 +61,14 @@ def materialize(df: DataFrame) -> DataFrame:
         spark.conf.set(REMOVE_SHUFFLE_FILES, before)
 
 
+def broadcast_small(stored: DataFrame) -> DataFrame:
+    """A stored table of two numbers a row, marked for broadcast if it is small.
+
+    Spark doesn't know the size of a stored table and would deal out the other side of a join first.
+    """
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 @lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""

@@ -62,3 +62,19 @@ def test_toxicity_of_odd_documents(spark, learned):
         new = score_toxicity(documents(spark, [(1, " ".join(plain() + ["grumf", "blarg"] * 3)), (2, " ".join(plain()))]), models)
         assert {r.doc_id: r.predicted for r in new.collect()} == {1: 1, 2: 0}
     assert score_toxicity(documents(spark, []), models).count() == 0
+
+
+def test_toxic_phrase_of_ordinary_words(spark):
+    rng = random.Random(4)
+    # made-up words; only their order makes the phrase stand for a toxic one
+    word = lambda: "".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(3))
+
+    def text(toxic):
+        around = [word() for _ in range(600)]
+        phrase = ["go", "home"] if toxic else ["home", "go"]
+        return " ".join([*around[:50], *phrase, *around[50:]])
+
+    rows = [(i, text(i % 20 == 0), int(i % 20 == 0)) for i in range(800)]
+    models = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    new = score_toxicity(documents(spark, [(i, text(i % 2)) for i in range(20)]), models)
+    assert all(r.predicted == r.doc_id % 2 for r in new.collect())
