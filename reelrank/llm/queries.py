@@ -48,9 +48,10 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a quarter is held out from learning."""
-    docs, held = _table(spark, folder, "documents"), _part(4) == 2
-    model = language.fit_language_model(docs.select("text"), docs.where(~F.coalesce(held, F.lit(False))))
-    return language.identify_languages(docs, model).select("doc_id", F.coalesce(held, F.lit(False)).alias("held_out"), "lang_pred", "score")
+    docs, held = _table(spark, folder, "documents"), F.coalesce(_part(4) == 2, F.lit(False))
+    learned = docs.where(~held)
+    model = language.fit_language_model(learned.select("text"), learned)
+    return language.identify_languages(docs, model).select("doc_id", held.alias("held_out"), "lang_pred", "score")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
