@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import language, line_dedup, mixing, near_duplicates, packing, quality, sharding, toxicity, vector_search, warc
+from reelrank.llm import language, line_dedup, mixing, near_duplicates, packing, quality, sharding, toxicity, vector_duplicates, vector_search, warc, whitening
 from reelrank.session import run_folder
 
 
@@ -83,3 +83,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Length bucket, batch and slot of every document."""
     return packing.pack_batches(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every vector; a deviation that no long holds is null."""
+    white = whitening.whiten(_table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near duplicates and component of every vector."""
+    return vector_duplicates.near_duplicate_vectors(_table(spark, folder, "embeddings"))
