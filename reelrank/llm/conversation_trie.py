@@ -141,8 +141,10 @@ def subtree_sums(nodes: DataFrame, places: DataFrame, values: dict[str, Column])
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """SHA-256 of the comma-joined ids of each run of equal marks, read as a stream."""
+    names = [*NODE, "ends_sha256"]
     mark, digest = None, None
     for batch in batches:
+        done = []
         keys = np.stack([c.to_numpy() for c in batch.columns[:-1]], axis=1)
         cuts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(1)))) if len(keys) else []
         for a, b in zip(cuts, [*cuts[1:], len(keys)]):
@@ -151,14 +153,12 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digest.update(b"," + ids.encode())
                 continue
             if digest:
-                yield _digest_row(mark, digest)
+                done.append((*mark, digest.hexdigest()))
             mark, digest = key, hashlib.sha256(ids.encode())
+        if done:
+            yield pa.record_batch([pa.array(c) for c in zip(*done)], names)
     if digest:
-        yield _digest_row(mark, digest)
-
-
-def _digest_row(mark: tuple, digest) -> pa.RecordBatch:
-    return pa.record_batch([*(pa.array([v], pa.int64()) for v in mark), pa.array([digest.hexdigest()])], [*NODE, "ends_sha256"])
+        yield pa.record_batch([pa.array([v]) for v in (*mark, digest.hexdigest())], names)
 
 
 def end_digests(prefixes: DataFrame, conversations: DataFrame) -> DataFrame:
