@@ -8,7 +8,9 @@ fast or route the row to a rejects table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain integer: optional minus sign and digits, nothing else.  "$" would also accept a newline at the end.
@@ -68,13 +70,15 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def parse_once(df, keep: list[str], fields: dict[str, Column]):
-    """Select ``keep`` plus ``fields`` computed once per row.
+def parse_once(df: DataFrame, keep: list[str], parts: Column, fields: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Select ``keep`` plus the fields of the split text ``parts``, split and parsed once per row.
 
-    The fields are built as one struct and expanded with ``inline``.  A later
-    filter on a parsed field then stays above the generator instead of being
-    pushed into the scan with the whole parse expression copied into it, so
-    shared parts (the split line) are evaluated once per row.
+    The split text is a column of its own, so Spark does not repeat the split
+    inside every condition on a field.  The fields are built as one struct and
+    expanded with ``inline``: a later filter on a field then stays above the
+    generator instead of being pushed into the scan with the whole parse
+    expression copied into it.
     """
-    parsed = F.struct(*[c.alias(k) for k, c in fields.items()])
-    return df.select(*keep, F.inline(F.array(parsed)))
+    split = df.select(*keep, parts.alias("_parts"))
+    parsed = F.struct(*[c.alias(k) for k, c in fields(F.col("_parts")).items()])
+    return split.select(*keep, F.inline(F.array(parsed)))

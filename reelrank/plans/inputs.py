@@ -11,7 +11,7 @@ from reelrank.sources.tables import Tables
 
 def parse_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed ratings of every valid line of both rating files, item and user swapped into place."""
-    return ratings.parse_rating_lines(Tables(spark, folder).raw("rating_lines"), f"{run_folder(spark, 'rating-lines')}/rejects")
+    return ratings.parse_rating_lines(Tables(spark, folder).raw("rating_lines"), f"{run_folder(spark, 'rating-lines')}/lines")
 
 
 def rating_line_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,13 +34,12 @@ MESSAGE_SCHEMA = StructType(
 TOPICS = ("ratings", "ratings-mobile")
 
 
-def _message_columns(value: Column) -> dict[str, Column]:
-    parts = F.split(value, r"\|", -1)
+def _message_columns(parts: Column) -> dict[str, Column]:
     user, item = int32(field(parts, 0)), int32(field(parts, 1))
     rating, millis = finite_double(field(parts, 2)), epoch_millis(field(parts, 3))
     reason = first_failure(
         [
-            ("null", value.isNull()),
+            ("null", parts.isNull()),
             ("fields", F.size(parts) < 4),
             ("user", user.isNull()),
             ("item", item.isNull()),
@@ -53,7 +52,7 @@ def _message_columns(value: Column) -> dict[str, Column]:
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with decoded fields and ``reason`` (NULL when valid)."""
-    return parse_once(messages, messages.columns, _message_columns(F.col("value")))
+    return parse_once(messages, messages.columns, F.split("value", r"\|", -1), _message_columns)
 
 
 def decode_rating_events(messages: DataFrame) -> DataFrame:
@@ -62,9 +61,20 @@ def decode_rating_events(messages: DataFrame) -> DataFrame:
     Columns: ``event_id, topic, user_id, item_id, rating, ts, received_at``.
     Re-deliveries stay separate rows; ``ts`` is the event time in UTC.
     """
+    return typed_events(classify_messages(messages))
+
+
+def store_messages(messages: DataFrame, path: str) -> DataFrame:
+    """Decode every message once into the new folder ``path`` and return what is stored there, malformed ones with their ``reason``."""
+    text = F.when(F.col("reason").isNotNull(), F.col("value"))
+    classify_messages(messages).withColumn("value", text).write.mode("errorifexists").parquet(path)
+    return messages.sparkSession.read.parquet(path)
+
+
+def typed_events(classified: DataFrame) -> DataFrame:
+    """The valid ones of classified messages, as typed events."""
     return (
-        classify_messages(messages)
-        .where(F.col("reason").isNull())
+        classified.where(F.col("reason").isNull())
         .select(
             F.col("msg_id").alias("event_id"),
             "topic",

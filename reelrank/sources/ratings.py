@@ -17,8 +17,7 @@ class MalformedInputError(ValueError):
     """Raised when strict parsing meets a line that does not parse."""
 
 
-def _rating_columns(line: Column) -> dict[str, Column]:
-    parts = F.split(strip_ws(line), ",", -1)
+def _rating_columns(parts: Column) -> dict[str, Column]:
     n = F.size(parts)
     item_text, user_text, rating_text = field(parts, 0), field(parts, 1), field(parts, 2)
     item, user, rating = int32(item_text), int32(user_text), finite_double(rating_text)
@@ -41,28 +40,42 @@ def _rating_columns(line: Column) -> dict[str, Column]:
 
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and ``reason`` (NULL when valid)."""
-    return parse_once(lines, ["line_id", "file", "line"], _rating_columns(F.col("line")))
+    return parse_once(lines, ["line_id", "file", "line"], F.split(strip_ws(F.col("line")), ",", -1), _rating_columns)
 
 
 def valid_ratings(lines: DataFrame) -> DataFrame:
     """Typed ratings ``(line_id, file, user_id, item_id, rating, rated_on)`` of the lines that parse."""
-    valid = classify_rating_lines(lines).where(F.col("reason").isNull())
-    return valid.select("line_id", "file", "user_id", "item_id", "rating", "rated_on")
+    return _typed(classify_rating_lines(lines))
 
 
-def parse_rating_lines(lines: DataFrame, rejects: str | None = None) -> DataFrame:
+def _typed(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNull()).select("line_id", "file", "user_id", "item_id", "rating", "rated_on")
+
+
+def store_rating_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Parse every line once into the new folder ``path`` and return what is stored there.
+
+    Malformed lines keep their text and ``reason``; valid ones (``reason``
+    NULL) keep only their typed fields.
+    """
+    classified = classify_rating_lines(lines)
+    text = F.when(F.col("reason").isNotNull(), F.col("line"))
+    classified.withColumn("line", text).write.mode("errorifexists").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
+def parse_rating_lines(lines: DataFrame, store: str | None = None) -> DataFrame:
     """The valid ratings of ``lines``; no malformed line goes unnoticed.
 
-    Malformed lines are written to the new folder ``rejects`` with their
-    reasons.  Without such a folder, one malformed line raises
-    :class:`MalformedInputError`.
+    With a new folder ``store``, all parsed lines are kept there, malformed
+    ones with their reasons (see :func:`store_rating_lines`).  Without one, a
+    malformed line raises :class:`MalformedInputError`.
     """
-    if rejects:
-        rating_line_rejects(lines).write.parquet(rejects)
-    else:
-        bad = classify_rating_lines(lines).where(F.col("reason").isNotNull()).select("line_id", "reason").limit(1).collect()
-        if bad:
-            raise MalformedInputError(f"malformed rating line {bad[0]['line_id']}: {bad[0]['reason']}")
+    if store:
+        return _typed(store_rating_lines(lines, store))
+    bad = classify_rating_lines(lines).where(F.col("reason").isNotNull()).select("line_id", "reason").limit(1).collect()
+    if bad:
+        raise MalformedInputError(f"malformed rating line {bad[0]['line_id']}: {bad[0]['reason']}")
     return valid_ratings(lines)
 
 
