@@ -61,12 +61,12 @@ def materialize(df: DataFrame) -> DataFrame:
         spark.conf.set(REMOVE_SHUFFLE_FILES, before)
 
 
-def broadcast_small(stored: DataFrame) -> DataFrame:
+def broadcast_small(stored: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """A stored table of two numbers a row, marked for broadcast if it is small.
 
     Spark doesn't know the size of a stored table and would deal out the other side of a join first.
     """
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() <= most else stored
 
 
 @lru_cache(maxsize=1)
