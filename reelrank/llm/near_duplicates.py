@@ -8,8 +8,9 @@ threshold are expanded to their members, whose whole sets are compared.
 
 Copies would make this quadratic, so links are found in two steps.  First each
 group is compared with one hub for each shared shingle, which connects most
-copies.  Then pairs are made only between different components, which is all
-that the remaining links can join.
+copies, and then with a few more hubs.  At last pairs are made
+only between different components, which is all that the remaining links can
+join.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
@@ -28,6 +29,7 @@ from reelrank.llm.text import materialize, mix, whole_row, word_hashes
 WORDS = 5
 MIN_PERCENT = 80
 COMMON = 64
+HUBS = (1, 16)
 COMMON_TABLE = 1 << 20
 CHUNK = 1 << 22
 BROADCAST_ROWS = 1_000_000
@@ -166,20 +168,39 @@ def _links(docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
     stars = _with_sizes_in_reach(stars).where(F.col("shared") * 20 >= F.col("n_b")).select("a", "b")
     stars = stars.union(members.where("row != group").select(F.col("group").alias("a"), F.col("row").alias("b")))
     links = materialize(similar_pairs(docs, sets, materialize(stars)))
-
-    roots = connected_components(links)
-    placed = members.join(roots.withColumnRenamed("node", "row"), "row", "left").select("row", "group", F.coalesce("root", "row").alias("root"))
-    entries = entries.select("gram", "place", "group", "n").join(placed, "group")
-    open_ = entries.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("gram")
-    entries = materialize(entries.join(open_, "gram"))
-    left = entries.select("gram", *(F.col(c).alias(f"{c}_a") for c in ("row", "root", "place", "n")))
-    right = entries.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("row", "root", "place", "n")))
-    pairs = _with_sizes_in_reach(left.join(right, "gram").where("root_a < root_b"))
+    entries = entries.select("gram", "place", "group", "n")
+
+    tried = None
+    for hubs in (*HUBS, None):
+        roots = connected_components(links)
+        placed = members.join(roots.withColumnRenamed("node", "row"), "row", "left").select("row", "group", F.coalesce("root", "row").alias("root"))
+        rows = entries.join(placed, "group")
+        open_ = rows.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("found")).where("low != high")
+        rows = materialize(rows.join(open_.select("gram", "found"), "gram"))
+        left, right = (rows.select("gram", "found", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "root", "place", "n"))) for side in "ab")
+        apart = F.col("root_a") < F.col("root_b")
+        if hubs:  # some rows of each shingle, about as many whatever its number of rows
+            left, apart = left.where(F.pmod(F.xxhash64("row_a", F.lit(hubs)), F.ceil(F.col("found") / hubs)) == 0), F.col("root_a") != F.col("root_b")
+        pairs = _pairs_in_reach(left.drop("found"), right.drop("found"), apart)
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = materialize(pairs)
+        links = materialize(links.union(similar_pairs(docs, sets, pairs)))
+        tried = pairs if tried is None else tried.union(pairs)
+    return links
+
+
+def _pairs_in_reach(left: DataFrame, right: DataFrame, apart: Column) -> DataFrame:
+    """Pairs (a, b) of rows with a common prefix shingle whose sizes and places still allow enough common ones."""
+    both = F.col("n_a") + F.col("n_b")
+    # a common shingle this far back in either set is not the first of enough common ones
+    early = [(100 + MIN_PERCENT) * (F.col(f"n_{x}") - F.col(f"place_{x}")) >= MIN_PERCENT * both for x in "ab"]
+    pairs = left.join(right, "gram").where(apart & early[0] & early[1])
     pairs = pairs.groupBy(F.col("row_a").alias("a"), F.col("row_b").alias("b"), "n_a", "n_b").agg(F.count("*").alias("shared"), F.max("place_a").alias("at_a"), F.max("place_b").alias("at_b"))
     # beyond the last shared place of the prefixes, at most the shorter rest can agree
     reach = F.col("shared") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) - 1
-    pairs = pairs.where((100 + MIN_PERCENT) * reach >= MIN_PERCENT * (F.col("n_a") + F.col("n_b")))
-    return links.union(similar_pairs(docs, sets, materialize(pairs.select("a", "b"))))
+    pairs = pairs.where((100 + MIN_PERCENT) * reach >= MIN_PERCENT * both)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
