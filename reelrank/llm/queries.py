@@ -63,8 +63,7 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labels is held out from learning."""
     docs, held = _table(spark, folder, "documents"), F.coalesce(_part(5) == 0, F.lit(False))
-    labels = _table(spark, folder, "labels").where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    models = toxicity.fit_toxicity(docs.where(~held).select("doc_id", "text").join(labels, "doc_id"))
+    models = toxicity.fit_toxicity(toxicity.labelled_texts(docs, _table(spark, folder, "labels").where(~held)))
     return toxicity.score_toxicity(docs, models).select("doc_id", held.alias("held_out"), "score", "predicted")
 
 
