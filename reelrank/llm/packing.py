@@ -55,8 +55,8 @@ def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) ->
     return np.array(bounds[::-1])
 
 
-def pack_batches(docs: DataFrame, buckets: int = BUCKETS, token_budget: int = TOKEN_BUDGET) -> DataFrame:
-    """Every row's batch: (doc_id, n_tokens, bucket, padded_length, batch_id, slot).
+def pack_batches(docs: DataFrame, buckets: int = BUCKETS, token_budget: int = TOKEN_BUDGET, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every row's batch: (doc_id, n_tokens, bucket, padded_length, batch_id, slot), and the columns to ``carry`` along.
 
     Length is the number of words.  A batch's documents times its padded
     length stay within ``token_budget``; a longer document has a batch of its
@@ -66,7 +66,7 @@ def pack_batches(docs: DataFrame, buckets: int = BUCKETS, token_budget: int = TO
     at most one batch of a group is partly filled.  An empty table gives an
     empty result.
     """
-    rows = materialize(docs.select("doc_id", word_count(F.col("text")).alias("n_tokens")))
+    rows = materialize(docs.select("doc_id", word_count(F.col("text")).alias("n_tokens"), *carry))
     cells = rows.groupBy(length_cell(F.col("n_tokens")).alias("cell")).agg(F.count("*").alias("n"), F.max("n_tokens").alias("longest"))
     found = cells.select("n", "longest").orderBy("longest").collect()  # a few thousand cells at most
     lengths, counts = np.array([r.longest for r in found], dtype=np.int64), np.array([r.n for r in found], dtype=np.int64)
@@ -82,8 +82,8 @@ def pack_batches(docs: DataFrame, buckets: int = BUCKETS, token_budget: int = TO
     place = F.row_number().over(Window.partitionBy("bucket", "_group").orderBy("_spread", "doc_id")) - 1
     # the stored rows keep their places, so this number is stable and tells repeated rows apart
     spread = F.xxhash64(F.monotonically_increasing_id())
-    rows = rows.select("doc_id", "n_tokens", bucket.alias("bucket"), padded.cast("long").alias("padded_length"), spread.alias("_spread"), group.alias("_groups"))
+    rows = rows.select("doc_id", *carry, "n_tokens", bucket.alias("bucket"), padded.cast("long").alias("padded_length"), spread.alias("_spread"), group.alias("_groups"))
     rows = rows.withColumn("_group", F.pmod(F.xxhash64("_spread"), F.col("_groups")))
     rows = rows.withColumn("_place", place).withColumn("_capacity", capacity)
     batch = F.concat_ws("-", "bucket", "_group", F.floor(F.col("_place") / F.col("_capacity")))
-    return rows.select("doc_id", "n_tokens", "bucket", "padded_length", batch.alias("batch_id"), (F.col("_place") % F.col("_capacity")).alias("slot"))
+    return rows.select("doc_id", "n_tokens", "bucket", "padded_length", batch.alias("batch_id"), (F.col("_place") % F.col("_capacity")).alias("slot"), *carry)
