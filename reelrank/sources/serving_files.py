@@ -102,19 +102,3 @@ def _rejects(lines: DataFrame, kind: str) -> DataFrame:
 def serving_file_rejects(neighbor_lines: DataFrame, similarity_lines: DataFrame) -> DataFrame:
     """Non-blank lines of either index that a loader would not use, with a reason."""
     return _rejects(neighbor_lines, "neighbor").unionByName(_rejects(similarity_lines, "similarity"))
-
-
-def rejected_lines(lines: DataFrame, kind: str) -> DataFrame:
-    """Malformed lines of one index file (``kind`` is 'neighbor' or 'similarity')."""
-    return _rejects(lines, kind).where(F.col("reason") == "malformed")
-
-
-def duplicate_ids(lines: DataFrame, kind: str) -> DataFrame:
-    """Movie ids found on more than one valid line of an index file."""
-    return (
-        classify_index_lines(lines, kind)
-        .where("valid")
-        .groupBy("item_id")
-        .agg(F.count("*").alias("lines"), F.collect_list("line_no").alias("line_nos"))
-        .where(F.col("lines") > 1)
-    )
