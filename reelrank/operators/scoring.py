@@ -23,6 +23,7 @@ partitions otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -175,16 +176,16 @@ def priority(weighted_sum: Column, n: Column, liked: Column, disliked: Column) -
     )
 
 
-def score_candidates(evidence: DataFrame) -> DataFrame:
-    """``(event_id, user_id, candidate_id, score)`` for every candidate with evidence."""
-    agg = evidence.groupBy("event_id", "user_id", "candidate_id").agg(
+def score_candidates(evidence: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(event_id, user_id, candidate_id, score)`` for every candidate with evidence, apart for each value of the columns ``by``."""
+    agg = evidence.groupBy("event_id", "user_id", "candidate_id", *by).agg(
         F.sum("weighted").alias("_w"),
         F.count("*").alias("_n"),
         F.count_if(F.col("rating") >= LIKED_AT).alias("_l"),
         F.count_if(F.col("rating") < LIKED_AT).alias("_d"),
     )
     return agg.select(
-        "event_id", "user_id", "candidate_id", priority(F.col("_w"), F.col("_n"), F.col("_l"), F.col("_d")).alias("score")
+        "event_id", "user_id", "candidate_id", *by, priority(F.col("_w"), F.col("_n"), F.col("_l"), F.col("_d")).alias("score")
     )
 
 

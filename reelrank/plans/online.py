@@ -8,10 +8,12 @@ event time) unless a function says otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import as_of, scoring
+from reelrank.operators import as_of, backtest, scoring
 from reelrank.sources.tables import Tables
 
 
@@ -87,6 +89,14 @@ def recommend_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return as_of.recommend_as_of(t.events(materialize=True), t.history(), t.neighbors(), t.lookup())
 
 
+def online_scorer_backtest(
+    spark: SparkSession, folder: str, thresholds: Sequence[float] = backtest.THRESHOLDS, recent_counts: Sequence[int] = backtest.RECENT_COUNTS
+) -> DataFrame:
+    """Per setting of the scorer: how often a user's current list held the movie that the user rated next."""
+    t = Tables(spark, folder)
+    return backtest.backtest(t.events(materialize=True), t.history(), t.neighbors(), t.lookup(), thresholds, recent_counts)
+
+
 def history_for_event_users(spark: SparkSession, folder: str) -> DataFrame:
     """Stored ratings of the users who appear in the live events."""
     t = Tables(spark, folder)

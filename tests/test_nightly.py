@@ -11,7 +11,7 @@ import pytest
 from helpers import data_dir
 from reelrank.operators import new_users, retraining, user_lists
 from reelrank.operators.ranking_quality import ranking_quality
-from reelrank.plans import nightly
+from reelrank.plans import nightly, store
 from reelrank.sources.recommendation_log import parse_prior_recommendations
 from reelrank.sources.tables import Tables
 from reelrank.streaming.published import current_version, published_index
@@ -131,6 +131,33 @@ def test_a_heavy_user_is_shared_out(spark):
             assert got[user][0] == len(known) and np.allclose(got[user][1], ridge(known, movies))
 
 
+def test_combined_lists(spark, plain):
+    live = {r.user_id: [i.item_id for i in r["items"]] for r in store.merge_recommendations(spark, data_dir(SCALE)).collect()}
+    new = {r.user_id: [i.item_id for i in r["items"]] for r in nightly.new_user_onboarding(spark, data_dir(SCALE)).collect()}
+    counts = Counter(r["item_id"] for r in plain.train)
+    popular = sorted(counts, key=lambda i: (-counts[i], i))
+    everyone = {r.user_id for table in ("user_factors", "prior_recommendations") for r in Tables(spark, data_dir(SCALE)).raw(table).collect()} | {u for u, _ in plain.seen}
+    expected = []
+    for user in everyone:
+        model = [i for i, _ in plain.best(user, plain.users[user], plain.seen)] if user in plain.users else new.get(user, [])
+        places = {}
+        for source, movies in (("online", live.get(user, [])), ("model", model), ("popular", popular)):
+            for movie in movies:
+                if (user, movie) not in plain.seen and len(places) < 20:
+                    places.setdefault(movie, source)
+        expected += [(user, rank, movie, source) for rank, (movie, source) in enumerate(places.items(), 1)]
+    got = sorted(tuple(r) for r in nightly.combined_user_lists(spark, data_dir(SCALE)).collect())
+    assert got == sorted(expected) and {r[3] for r in got} == {"online", "model", "popular"}
+
+
+def test_places_are_filled_in_turn(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "user_id long, rank int, item_id long")
+    sources = {"a": frame([(1, 1, 10), (1, 2, 11), (2, 1, 10)]), "b": frame([(1, 1, 11), (1, 2, 12), (1, 3, 13), (3, 1, 9)])}
+    rated = spark.createDataFrame([(1, 10), (3, 9)], "user_id long, item_id long")
+    got = {tuple(r) for r in user_lists.fill_places(sources, rated, k=2).collect()}
+    assert got == {(1, 1, 11, "a"), (1, 2, 12, "b"), (2, 1, 10, "a")}
+
+
 def plain_quality(lists, relevant, k=20):
     rows = []
     for user, wanted in relevant.items():
