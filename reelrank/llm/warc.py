@@ -2,12 +2,14 @@
 
 The reader takes plain and gzip-compressed archives.  When a record fails its
 checks, it looks for the next gzip member or version line, goes on from there,
-and reports the bytes in between as a gap.
+and reports the bytes in between as a gap.  A damaged gzip member is one gap,
+but the intact records before the damage are kept.
 """
 
 from __future__ import annotations
 
 import base64
+import contextlib
 import gzip
 import hashlib
 import re
@@ -28,6 +30,8 @@ START = re.compile(rb"WARC/\d\.\d\r\n|\x1f\x8b\x08")
 LEAST_REVISIT = 0
 RECORDS_PER_FILE = 5_000
 READ_BYTES = 1 << 16
+FOLD = re.compile(rb"\r\n[ \t]+")
+DIGESTS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 TYPES = ("response", "revisit")
 
 RECORD_SCHEMA = "archive string, at long, length long, gap string, record_type string, record_id string, refers_to string, payload_bytes long, payload_digest string, payload binary"
@@ -47,6 +51,18 @@ class Record:
     gap: str | None = None
     headers: dict[str, str] | None = None
     payload: bytes = b""
+    checked: bool = False  # the payload has the digest that the header gives
+
+
+def _has_digest(payload: bytes, label: str) -> bool | None:
+    """Whether ``label`` (``algorithm:value``, in hexadecimal, base32 or base64) is the payload's digest; None for other algorithms."""
+    algorithm, _, value = label.partition(":")
+    algorithm, value = algorithm.strip().lower().replace("-", ""), value.strip().rstrip("=")
+    if algorithm not in DIGESTS:
+        return None
+    found = hashlib.new(algorithm, payload).digest()
+    base32, base64_ = (encode(found).decode().rstrip("=") for encode in (base64.b32encode, base64.b64encode))
+    return value.lower() == found.hex() or value.upper() == base32 or value == base64_
 
 
 def format_record(headers: dict[str, object], payload: bytes) -> bytes:
@@ -61,7 +77,7 @@ def _plain_record(data: bytes, at: int) -> Record:
     if end < 0:
         raise ValueError("header without end")
     headers = {}
-    for line in data[at:end].split(b"\r\n")[1:]:
+    for line in FOLD.sub(b" ", data[at:end]).split(b"\r\n")[1:]:
         name, colon, value = line.partition(b":")
         if not colon:
             raise ValueError("malformed header line")
@@ -73,9 +89,10 @@ def _plain_record(data: bytes, at: int) -> Record:
     if data[stop : stop + len(RECORD_END)] != RECORD_END:
         raise ValueError("record does not end where its length says")
     payload = data[start:stop]
-    if headers.get("warc-block-digest", digest_name := f"sha1:{digest(payload)}") != digest_name:
+    matches = _has_digest(payload, headers.get("warc-block-digest", ""))
+    if matches is False:
         raise ValueError("digest does not match")
-    return Record(at, stop + len(RECORD_END) - at, None, headers, payload)
+    return Record(at, stop + len(RECORD_END) - at, None, headers, payload, bool(matches))
 
 
 def write_member(record: bytes) -> bytes:
@@ -100,6 +117,27 @@ def _read_member(data: bytes, at: int) -> tuple[bytes, int]:
     return b"".join(parts), at - len(member.unused_data)
 
 
+def _records_before_damage(data: bytes, at: int) -> list[Record]:
+    """Intact records of a gzip member that can't be read to its end.
+
+    If the archive just stops, all that was decompressed is right.  Otherwise
+    wrong bytes may precede the place where they are noticed, so only records
+    with a matching digest count.
+    """
+    member, parts, broken = zlib.decompressobj(31), [], False
+    while at < len(data) and not member.eof and not broken:
+        piece, before = data[at : at + READ_BYTES], member.copy()
+        try:
+            parts.append(member.decompress(piece))
+        except zlib.error:
+            broken = True
+            with contextlib.suppress(zlib.error):  # up to the very byte that fails
+                for i in range(len(piece)):
+                    parts.append(before.decompress(piece[i : i + 1]))
+        at += len(piece)
+    return [r for r in read_records(b"".join(parts)) if r.gap is None and (r.checked or not broken)]
+
+
 def read_records(data: bytes) -> Iterator[Record]:
     """All intact records of an archive and the gaps between them, in order.
 
@@ -118,6 +156,11 @@ def read_records(data: bytes) -> Iterator[Record]:
             else:
                 raise ValueError("neither a version line nor a gzip member")
         except (ValueError, zlib.error) as e:
+            kept = _records_before_damage(data, at) if data.startswith(GZIP_MEMBER, at) else []
+            if kept and bad is not None:
+                yield Record(bad, at - bad, reason)
+                bad = None
+            yield from kept
             if bad is None:
                 bad, reason = at, str(e)
             following = START.search(data, at + 1)
