@@ -1,9 +1,10 @@
 """Quality rules: length and repetition limits, then a likelihood ratio against trusted text.
 
-One multinomial over words and word pairs is fitted to trusted documents, one
-to the whole corpus; a document's score is the mean log ratio of its n-grams,
-and every document at or above a fixed threshold is kept.  Every word of the
-corpus is counted, but only ratios that tell the two apart are looked up.
+One multinomial over hashed words and word pairs is fitted to trusted
+documents, one to the whole corpus; a document's score is the mean log ratio of
+its n-grams, and every document at or above a fixed threshold is kept.  Every
+word and pair counts; the number of hash buckets is fixed, so the model is as
+large for a huge corpus as for a small one.
 """
 
 from __future__ import annotations
@@ -16,9 +17,8 @@ from reelrank.llm.text import bind, broadcast_small, materialize, whole_row, wor
 MIN_SCORE = -0.1
 PRIOR = 16
 UNIT = 10**9
-EXPECTED = 2
-TRUSTED_PAIRS = 1 << 20
-WEIGHTS = 1 << 22
+BUCKETS = 1 << 20
+TRUSTED_IDS = 1 << 22
 MIN_WORDS = 50
 PLACE_BITS = 24
 MAX_REPEATED_PERCENT = 50
@@ -64,51 +64,41 @@ def _covered(windows: Column, places: Column) -> Column:
     return bind(bind(placed, repeated), union_length)
 
 
-def _words(texts: DataFrame, *keep: str) -> DataFrame:
-    """Every word of ``text`` and the pair that it begins, hashed, one row a word: (keep, word, pair)."""
+def _grams(texts: DataFrame, *keep: str) -> DataFrame:
+    """Every word of ``text`` and every pair of words, hashed to a bucket, one row each: (keep, gram)."""
     split = texts.select(*keep, words(F.col("text")).alias("w"))
     following = F.slice("w", 2, F.greatest(F.size("w"), F.lit(1))).alias("b")
     pairs = split.select(*keep, F.inline(F.arrays_zip(F.col("w").alias("a"), following)))
-    return pairs.select(*keep, F.xxhash64("a").alias("word"), F.when(F.col("b").isNotNull(), F.xxhash64(F.xxhash64("a"), F.xxhash64("b"))).alias("pair"))
+    hashes = pairs.select(*keep, F.xxhash64("a").alias("word"), F.when(F.col("b").isNotNull(), F.xxhash64(F.xxhash64("a"), F.xxhash64("b"))).alias("pair"))
+    grams = hashes.select(*keep, F.explode(F.array("word", "pair")).alias("gram")).where("gram IS NOT NULL")
+    return grams.select(*keep, F.col("gram").bitwiseAND(BUCKETS - 1).alias("gram"))
 
 
-def gram_weights(docs: DataFrame, trusted_ids: DataFrame, most_pairs: int = TRUSTED_PAIRS) -> DataFrame:
-    """Log ratio of trusted to corpus frequency of the n-grams that tell anything: (gram, weight).
+def gram_weights(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """Log ratio of trusted to corpus frequency of every n-gram bucket: (gram, weight).
 
     All words and pairs of the corpus are counted.  The counts are scaled to
     the amount of trusted text and ``PRIOR`` occurrences are added to both, so
-    what trusted text holds at most once, and is not expected to hold
-    ``EXPECTED`` times, has a ratio near 0 and is left out.  Pairs are weighed
-    if trusted text has them twice or more; of these, the ``most_pairs`` most
-    frequent.  So the number of weights depends on the trusted text, not on the
-    size of the corpus.  Ratios are whole multiples of 1 / ``UNIT``, so that
-    their sums do not depend on the order.
+    rare n-grams have a ratio near 0.  Ratios are whole multiples of 1 /
+    ``UNIT``, so that their sums do not depend on the order.
     """
-    trusted = F.broadcast(trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct())
-    own = F.col("doc_id") == F.col("_trusted")
-    marked = docs.select("doc_id", "text").join(trusted, own, "left").select(F.col("_trusted").isNotNull().cast("long").alias("t"), "text")
-    counts = materialize(_words(marked, "t").groupBy(F.col("word").alias("gram")).agg(F.sum("t").alias("t"), F.count("*").alias("n")))
+    trusted = broadcast_small(materialize(trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct()), TRUSTED_IDS)
+    marked = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("_trusted"), "left")
+    marked = marked.select(F.col("_trusted").isNotNull().cast("long").alias("t"), "text")
+    counts = materialize(_grams(marked, "t").groupBy("gram").agg(F.sum("t").alias("t"), F.count("*").alias("n")))
     of_trusted, of_all = counts.agg(F.sum("t"), F.sum("n")).first()
     share = (of_trusted or 0) / max(of_all or 0, 1)
-
-    pairs = _words(docs.join(trusted, own).select("text")).where("pair IS NOT NULL").groupBy(F.col("pair").alias("gram")).agg(F.count("*").alias("t"))
-    pairs = materialize(pairs.where("t > 1").orderBy(F.desc("t"), "gram").limit(most_pairs))
-    found = _words(docs.select("text")).select(F.col("pair").alias("gram")).join(F.broadcast(pairs), "gram")
-    found = found.groupBy("gram").agg(F.max("t").alias("t"), F.count("*").alias("n"))
-
-    telling = counts.where((F.col("t") > 1) | (F.col("n") * share >= EXPECTED)).unionByName(found)
-    return telling.select("gram", F.round(F.log((F.col("t") + PRIOR) / (F.col("n") * share + PRIOR)) * UNIT).cast("long").alias("weight"))
+    return counts.select("gram", F.round(F.log((F.col("t") + PRIOR) / (F.col("n") * share + PRIOR)) * UNIT).cast("long").alias("weight"))
 
 
 def text_scores(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """The mean log ratio of each different text's words and pairs: (_text, _score), by the text's hash.
 
-    Texts without a weighed n-gram are not listed; their score is 0.
+    Texts without words are not listed; their score is 0.
     """
-    weights = broadcast_small(materialize(gram_weights(docs, trusted_ids)), WEIGHTS)
+    weights = F.broadcast(gram_weights(docs, trusted_ids))  # one row a bucket at most
     texts = docs.select(F.xxhash64("text").alias("_text"), "text")
-    grams = _words(texts, "_text").select("_text", F.explode(F.array("word", "pair")).alias("gram"))
-    sums = grams.join(weights, "gram").groupBy("_text").agg(F.sum("weight").alias("_sum"))
+    sums = _grams(texts, "_text").join(weights, "gram").groupBy("_text").agg(F.sum("weight").alias("_sum"))
     # copies of a text add the same n-grams again, so the sum is shared among them
     sizes = texts.groupBy("_text").agg((2 * F.sum(word_count(F.col("text")))).alias("_n"))
     return broadcast_small(materialize(sums.join(sizes, "_text").select("_text", (F.col("_sum") / F.col("_n") / UNIT).alias("_score"))))
