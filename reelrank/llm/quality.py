@@ -22,7 +22,6 @@ TRUSTED_IDS = 1 << 22
 MIN_WORDS = 50
 PLACE_BITS = 24
 MAX_REPEATED_PERCENT = 50
-TRUSTED_DOCUMENTS = 20_000
 SYMBOLS = "#*$%&|<>"
 
 
@@ -104,10 +103,9 @@ def text_scores(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     return broadcast_small(materialize(sums.join(sizes, "_text").select("_text", (F.col("_sum") / F.col("_n") / UNIT).alias("_score"))))
 
 
-def trusted_sample(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Ids of at most ``most`` documents labelled as good, chosen by hash."""
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled as good."""
+    return labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -119,7 +117,7 @@ def quality_rules(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCO
     get equal verdicts.  Without trusted documents every score is 0, so only
     the base rules decide.  An empty table gives an empty result.
     """
-    scores = text_scores(docs, trusted_sample(labels))
+    scores = text_scores(docs, trusted_documents(labels))
     text = F.coalesce(F.col("text"), F.lit(""))
     named = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept")
     h, two, three, lines, places = (F.col(f"_{x}") for x in ("words", "pairs", "windows", "lines", "places"))

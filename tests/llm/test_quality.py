@@ -76,6 +76,11 @@ def test_every_word_and_pair_is_weighed(spark):
     assert weighed.count() == len("abcdefxyz") + len({"ab", "bc", "cd", "de", "ef", "bx", "xy"})
 
 
+def test_every_document_labelled_as_good_is_trusted(spark):
+    many = spark.range(30_000).selectExpr("id AS doc_id", "CAST(id % 10 != 0 AS int) AS quality")
+    assert quality.trusted_documents(many.unionAll(many)).count() == 27_000
+
+
 @pytest.mark.parametrize("good", [[], [5000]])
 def test_without_trusted_documents_the_base_rules_decide(spark, good):
     rated = quality_rules(documents(spark), labels(spark, good)).collect()
