@@ -6,7 +6,7 @@ counts once; expressions that tell little of a class fall back to counts that
 both classes share.  A document's score compares the two log-likelihoods per
 word.
 
-The models are a table that grows with the labelled text it is given.  A word pair's log
+The models are a table that grows with the labelled text.  A word pair's log
 ratio is the sum of one weight for its word, one for the word before and one
 for the pair; the table lists the weights that are not 0.
 """
@@ -23,15 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.sampling import labelled_sample
-from reelrank.llm.text import broadcast_small, materialize, word_hashes
+from reelrank.llm.text import broadcast_small, compact, materialize, word_hashes
 
 DISCOUNT = 0.75
 SHARED_COUNTS = 5.0
 CHUNK = 1 << 21
 PRUNE = 1.0
-CALIBRATION_ROWS = 10_000
-LABELLED_ROWS = 20_000
+CURVE_STEPS = 1_000
+BROADCAST_WEIGHTS = 1 << 22
 ANY_BEFORE = 0xFFFFFFFF
 ANY_WORD = -1 << 32
 
@@ -97,7 +96,7 @@ def fit_class_models(labelled: DataFrame) -> ClassModels:
     shared one by less than the factor exp(``PRUNE``) are pruned, as they tell
     the mix of languages in a class rather than its tone.
     """
-    pairs = materialize(pair_counts(labelled))
+    pairs = compact(pair_counts(labelled))
     either = ("toxic", "ordinary")
     different = [F.sum(F.signum(c)).cast("long").alias(c) for c in either]
     totals = pairs.agg(F.count("*").alias("types"), *different).first()
@@ -146,45 +145,41 @@ def _shares(texts: DataFrame) -> DataFrame:
 def log_ratio_per_word(docs: DataFrame, models: ClassModels, *keep: str) -> DataFrame:
     """Mean log ratio of each text's words, 0 for a text without words, with the columns ``keep``."""
     texts = docs.select(*keep, "text", F.xxhash64("text").alias("text_hash"))
-    found = _shares(texts).join(broadcast_small(models.weights), "key")
+    found = _shares(texts).join(broadcast_small(models.weights, BROADCAST_WEIGHTS), "key")
     sums = found.groupBy("text_hash").agg(F.sum(F.col("share") * F.col("weight")).alias("total"))
     copies = texts.groupBy("text_hash").agg(F.count("*").alias("n"))  # each copy of a text adds the same
     ratios = sums.join(copies, "text_hash").select("text_hash", (F.col("total") / F.col("n")).alias("ratio"))
     return texts.join(ratios, "text_hash", "left").select(*keep, F.coalesce("ratio", F.lit(0.0)).alias("ratio"))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_ROWS) -> DataFrame:
-    """(doc_id, text, toxic) of about ``per_class`` labelled documents of each class, all where there are fewer.
-
-    The labels (doc_id, toxic) are sampled by id before they meet the texts, so
-    they are small enough to broadcast, and the model does not outgrow one
-    machine however many labels there are.
-    """
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, text, toxic) of all labelled documents."""
     marks = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(F.broadcast(labelled_sample(marks, "toxic", "doc_id", per_class)), "doc_id")
+    return docs.select("doc_id", "text").join(broadcast_small(materialize(marks), BROADCAST_WEIGHTS), "doc_id")
 
 
-def fit_toxicity(labelled: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> ClassModels:
+def fit_toxicity(labelled: DataFrame) -> ClassModels:
     """Class models and the logistic curve that turns their ratio into a probability.
 
-    ``labelled`` holds (doc_id, text, toxic).  The curve is fitted to about
-    ``calibration_rows`` rows from a fifth of the rows, which the counts leave
-    out.
+    ``labelled`` holds (doc_id, text, toxic).  The curve is fitted to a fifth
+    of the rows, which the counts leave out.
     """
     part = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5))
     models = fit_class_models(labelled.where(part != 0))
-    held = labelled_sample(labelled.where(part == 0).withColumn("all", F.lit(1)), "all", "doc_id", calibration_rows)
-    rows = log_ratio_per_word(held, models, "toxic").toPandas()
-    y, x = (rows["toxic"] == 1).to_numpy(float), rows["ratio"].to_numpy(float)
-    if 0 < y.sum() < len(y):
-        models.slope, models.offset = _logistic(x, y)
+    held = log_ratio_per_word(labelled.where(part == 0), models, "toxic")
+    # rows with nearly the same ratio become one point, so few come back however many there are
+    near = held.groupBy((F.col("toxic") == 1).cast("double").alias("y"), F.round(F.col("ratio") * CURVE_STEPS).alias("step"))
+    rows = near.agg(F.avg("ratio").alias("x"), F.count("*").alias("n")).orderBy("y", "step").toPandas()
+    if rows["y"].nunique() == 2:
+        models.slope, models.offset = _logistic(*(rows[c].to_numpy(float) for c in ("x", "y", "n")))
     return models
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a one-variable logistic curve by damped Newton steps."""
-    scale = max(x.std(), 1e-9)
-    design, weight = np.stack((x / scale, np.ones_like(x)), axis=1), 1 / len(y)
+def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a one-variable logistic curve by damped Newton steps; a point counts ``n`` times."""
+    weight = n / n.sum()
+    scale = max(float(np.sqrt(weight @ (x - weight @ x) ** 2)), 1e-9)
+    design = np.stack((x / scale, np.ones_like(x)), axis=1)
     beta = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))

@@ -8,7 +8,7 @@ from corpus_rows import documents, odd_texts
 from helpers import data_dir
 from reelrank.llm import queries
 from reelrank.llm.language import fit_language_model, identify_languages
-from reelrank.llm.toxicity import fit_toxicity, score_toxicity
+from reelrank.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 
 
 def area_under_curve(pairs):
@@ -43,6 +43,12 @@ def test_toxicity_of_held_out_documents(spark):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "CAST(id AS string) AS text")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 10 = 0 AS int) AS toxic")
+    assert labelled_texts(docs, labels).count() == 30_000
+
+
 def test_language_of_odd_documents(spark):
     rng = random.Random(1)
     letters = {"aa": "abcde", "bb": "vwxyz"}
