@@ -79,6 +79,20 @@ def test_online_scoring_worked_example(spark):
     assert math.isclose((4.5 + 3.2 + 2.25) / 3 + math.log2(3), 4.901629, abs_tol=1e-6)
 
 
+def test_few_pairs_are_looked_up(spark):
+    # made-up catalogue: movie i has the next 20 as neighbours, and is similar to the next 5
+    movies = spark.range(2_000).select(F.col("id").cast("int").alias("item_id"))
+    neighbors = movies.select("item_id", F.posexplode(F.expr("sequence(item_id + 1, item_id + 20)")).alias("rank", "neighbor_id"))
+    lookup = movies.select(F.col("item_id").alias("lo"), F.explode(F.expr("sequence(item_id + 1, item_id + 5)")).alias("hi"), F.lit(0.9).alias("sim"))
+    events = movies.where("item_id < 1900").selectExpr("item_id AS event_id", "1 AS user_id", "item_id", "4D AS rating", "timestamp_seconds(item_id) AS ts")
+    recent = events.select("event_id", F.posexplode(F.expr("transform(sequence(0, 19), i -> int(pmod(item_id + i * 97, 2000)))")).alias("slot", "item_id"), "rating")
+    pairs = scoring.likely_pairs(events, recent, neighbors, lookup)
+    every = scoring.pair_similarity(scoring.candidate_items(events, neighbors), recent, lookup)
+    key = ["event_id", "candidate_id", "slot"]
+    assert every.where("sim > 0").join(pairs, key, "left_anti").count() == 0
+    assert pairs.count() < every.where("sim > 0").count() + every.count() / 50
+
+
 def test_original_exclusion_defect(spark):
     events, history, nb, lookup = _scoring_inputs(spark)
     got = _lists(scoring.score_events(events, history, nb, lookup, exclude_key="item_id").recommendations())
