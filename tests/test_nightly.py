@@ -3,9 +3,11 @@
 import datetime as dt
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from helpers import data_dir
@@ -131,6 +133,20 @@ def test_a_heavy_user_is_shared_out(spark):
             assert got[user][0] == len(known) and np.allclose(got[user][1], ridge(known, movies))
 
 
+def test_products_of_blocks_take_little_memory():
+    rng = np.random.default_rng(3)  # made-up vectors, as many movies as a block holds
+    kinds = [(user_lists.USER, "user_id", 300), (user_lists.MOVIE, "item_id", user_lists.MOVIE_BLOCK)]
+    rows = pd.concat([pd.DataFrame({"kind": kind, "user_id": 0, "item_id": 0, "features": list(rng.normal(size=(n, 50)))}).assign(**{c: range(n)}) for kind, c, n in kinds])
+    tracemalloc.start()
+    best = user_lists._best_of_blocks(5)((0, 0), rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    vectors = [np.vstack(rows[rows["kind"] == kind]["features"]) for kind, _, _ in kinds]
+    want = np.argsort(-(vectors[0] @ vectors[1].T), axis=1)[:, :5]
+    assert best["item_id"].to_numpy().reshape(-1, 5).tolist() == want.tolist()
+    assert peak < 80 * 2**20
+
+
 def test_combined_lists(spark, plain):
     live = {r.user_id: [i.item_id for i in r["items"]] for r in store.merge_recommendations(spark, data_dir(SCALE)).collect()}
     new = {r.user_id: [i.item_id for i in r["items"]] for r in nightly.new_user_onboarding(spark, data_dir(SCALE)).collect()}
