@@ -35,6 +35,22 @@ ONLINE_THRESHOLD = 0.7
 K_RECENT = 20
 LIKED_AT = 3.0
 MARKS = ("_mark0", "_mark1", "_mark2")
+EVENTS_A_TASK = 50_000
+
+
+def tasks_for(events: DataFrame) -> int | None:
+    """Number of tasks for the pairs and evidence of ``events``; none if the session's own number is enough.
+
+    An event has dozens of these rows, so with a fixed number of tasks the
+    memory of each would grow with the number of events.
+    """
+    tasks = -(-events.count() // EVENTS_A_TASK)
+    return tasks if tasks > int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Deal rows over ``tasks`` by the keys of the join that follows, or leave that to the join."""
+    return rows.repartition(tasks, *keys) if tasks else rows
 
 
 # ---------------------------------------------------------------------------
@@ -72,6 +88,43 @@ def recent_ratings(events: DataFrame, history: DataFrame, k_recent: int = K_RECE
     return own.unionByName(stored)
 
 
+def recent_lists(events: DataFrame, history: DataFrame, k_recent: int = K_RECENT) -> DataFrame:
+    """The rows of :func:`recent_ratings` as one list per event: ``(event_id, recent)``, in the order of the slots.
+
+    A user's stored ratings are put together once and go to all events of the
+    user as one row.
+    """
+    users = events.select("user_id").distinct()
+    top = newest_history(history.join(users, "user_id", "left_semi"), k_recent - 1)
+    stored = top.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("slot", "item_id", "rating"))).alias("stored"))
+    joined = events.select("event_id", "user_id", "item_id", "rating").join(stored, "user_id", "left")
+    return joined.select("event_id", with_own("stored").alias("recent"))
+
+
+def with_own(older: str) -> Column:
+    """An event's own rating, then those in the column ``older``, which may be null."""
+    own = F.array(F.struct(F.col("item_id").alias("recent_item"), "rating"))
+    return F.coalesce(F.concat(own, _entries(older)), own)
+
+
+def _entries(ratings: str) -> Column:
+    return F.transform(ratings, lambda r: F.struct(r["item_id"].alias("recent_item"), r["rating"].alias("rating")))
+
+
+def _listed(recent: DataFrame) -> DataFrame:
+    """Recent ratings as one list per event, if they aren't yet."""
+    if "recent" in recent.columns:
+        return recent
+    slots = recent.groupBy("event_id").agg(F.sort_array(F.collect_list(F.struct("slot", "item_id", "rating"))).alias("slots"))
+    return slots.select("event_id", _entries("slots").alias("recent"))
+
+
+def recent_rows(lists: DataFrame) -> DataFrame:
+    """``(event_id, slot, item_id, rating)`` from one list per event."""
+    rows = lists.select("event_id", F.posexplode("recent").alias("slot", "r"))
+    return rows.select("event_id", "slot", F.col("r.recent_item").alias("item_id"), "r.rating")
+
+
 # ---------------------------------------------------------------------------
 # candidates
 # ---------------------------------------------------------------------------
@@ -150,12 +203,12 @@ def likely_pairs(events: DataFrame, recent: DataFrame, neighbors: DataFrame, loo
 
     An event has hundreds of such pairs, and the lookup holds few of them.  So
     each event takes its recent ratings along to the neighbour list, where the
-    marks rule out nearly all other pairs before any is sent on.
+    marks rule out nearly all other pairs before any is sent on.  ``recent``
+    holds rows with slots from 0 without gaps, or such lists.
     """
-    lists = recent.groupBy("event_id").agg(F.collect_list(F.struct("slot", F.col("item_id").alias("recent_item"), "rating")).alias("recent"))
-    rated = events.select("event_id", "user_id", "item_id", "ts").join(lists, "event_id")
+    rated = events.select("event_id", "user_id", "item_id", "ts").join(_listed(recent), "event_id")
     near = candidate_items(rated, neighbors.join(partner_marks(lookup), "neighbor_id"), ["ts", "recent", *MARKS])
-    pairs = near.select("event_id", "user_id", "item_id", "ts", "candidate_id", *MARKS, F.inline("recent"))
+    pairs = near.select("event_id", "user_id", "item_id", "ts", "candidate_id", *MARKS, F.posexplode("recent").alias("slot", "r")).select("*", "r.*").drop("r")
     for mark, at in zip(MARKS, _mark_bits("recent_item")):
         pairs = pairs.where(F.getbit(mark, at) == 1)
     return pairs.drop(*MARKS)
@@ -168,6 +221,7 @@ def candidate_evidence(
     lookup: DataFrame,
     threshold: float = ONLINE_THRESHOLD,
     inclusive: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``(event_id, user_id, item_id, ts, candidate_id, slot, sim, rating, weighted)`` with sim past the threshold.
 
@@ -178,9 +232,13 @@ def candidate_evidence(
     if threshold > 0 or (threshold == 0 and not inclusive):
         # A missing pair counts 0 and cannot pass, so inner joins suffice.
         known = lookup.where(passed)
-        sims = _ordered(likely_pairs(events, recent, neighbors, known)).join(known, ["lo", "hi"])
+        # there are far more pairs than similarities, so these are listed under both orders rather than each pair given a key
+        both = known.select(F.col("lo").alias("candidate_id"), F.col("hi").alias("recent_item"), "sim").union(known.select("hi", "lo", "sim"))
+        pairs = spread(likely_pairs(events, recent, neighbors, known), tasks, "candidate_id", "recent_item")
+        sims = pairs.join(both, ["candidate_id", "recent_item"])
     else:
-        sims = pair_similarity(candidate_items(events, neighbors, ["ts"]), recent, lookup).where(passed)
+        rows = recent_rows(recent) if "recent" in recent.columns else recent
+        sims = pair_similarity(candidate_items(events, neighbors, ["ts"]), rows, lookup).where(passed)
     weighted = (F.col("sim") * F.col("rating")).alias("weighted")
     return sims.select("event_id", "user_id", "item_id", "ts", "candidate_id", "slot", "sim", "rating", weighted)
 
@@ -224,10 +282,12 @@ def ranked_items(scores: DataFrame, key: str = "event_id", item: str = "candidat
     A list holds at most one entry per neighbour of one movie, so it is
     bounded by the neighbour-list length.
     """
-    packed = scores.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("k"), F.col(item).alias("item_id"), "score"))).alias("_s")
+    # moved as plain rows, which take less space than the short lists that each task could make of them
+    packed = scores.select(key, item, "score").repartition(key).groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("score", (-F.col(item).cast("long")).alias("k"))), asc=False).alias("_s")
     )
-    return packed.select(key, F.transform("_s", lambda s: F.struct(s["item_id"].alias("item_id"), s["score"].alias("score"))).alias("items"))
+    entry = lambda s: F.struct((-s["k"]).cast(scores.schema[item].dataType).alias("item_id"), s["score"].alias("score"))
+    return packed.select(key, F.transform("_s", entry).alias("items"))
 
 
 def attach_items(events: DataFrame, items: DataFrame) -> DataFrame:
@@ -281,7 +341,9 @@ def score_events(
     who = ev.select(F.col(exclude_key).alias("user_id")).distinct()
     excl_history = history.join(who, "user_id", "left_semi")
     kept = exclude_rated(cands, excl_history, exclude_key)
-    evidence = exclude_rated(candidate_evidence(ev, recent, neighbors, lookup, threshold), excl_history, exclude_key)
+    tasks = tasks_for(ev)
+    evidence = candidate_evidence(ev, recent_lists(ev, history, k_recent), neighbors, lookup, threshold, tasks=tasks)
+    evidence = exclude_rated(spread(evidence, tasks, exclude_key, "candidate_id"), excl_history, exclude_key)
     scores = score_candidates(evidence, ["ts"])
     return Scoring(ev, recent, cands, kept, evidence, scores)
 

@@ -93,6 +93,17 @@ def test_few_pairs_are_looked_up(spark):
     assert pairs.count() < every.where("sim > 0").count() + every.count() / 50
 
 
+def test_many_events_get_more_tasks(spark, monkeypatch):
+    events, history, nb, lookup = _scoring_inputs(spark)
+    few = scoring.score_events(events, history, nb, lookup)
+    assert scoring.tasks_for(events) is None
+    many = events.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(9)))).withColumn("event_id", F.col("event_id") + 10 * F.col("copy"))
+    monkeypatch.setattr(scoring, "EVENTS_A_TASK", 1)
+    scored = scoring.score_events(many, history, nb, lookup)
+    assert scored.evidence.rdd.getNumPartitions() == many.count() == 30
+    assert _lists(scored.recommendations().where("event_id < 10")) == _lists(few.recommendations())
+
+
 def test_original_exclusion_defect(spark):
     events, history, nb, lookup = _scoring_inputs(spark)
     got = _lists(scoring.score_events(events, history, nb, lookup, exclude_key="item_id").recommendations())
