@@ -45,7 +45,7 @@ def hit_positions(
     """
     hopes = scoring.candidate_items(events, neighbors).join(judged, "event_id").where(F.col("candidate_id") == F.col("next_item"))
     scored = events.join(hopes.select("event_id"), "event_id", "left_semi").checkpoint()
-    recent = as_of.as_of_recent(scored, history, events, max(recent_counts))
+    recent = as_of.as_of_lists(scored, history, events, max(recent_counts))
     evidence = as_of.as_of_exclude(scoring.candidate_evidence(scored, recent, neighbors, lookup, min(thresholds)), scored, history, events)
     settings = F.array(*(F.struct(F.lit(float(t)).alias("threshold"), F.lit(k).alias("k_recent")) for t in thresholds for k in recent_counts))
     passed = F.filter(settings, lambda s: (F.col("sim") > s["threshold"]) & (F.col("slot") < s["k_recent"]))

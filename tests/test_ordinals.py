@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.as_of import as_of_recent
+from reelrank.operators.as_of import as_of_lists, as_of_recent
 from reelrank.operators.ordinals import running_counts
 
 
@@ -77,6 +77,15 @@ def test_as_of_recent_for_one_busy_user(spark):
     assert got == want
 
 
+def test_as_of_lists_hold_the_recent_rows(spark):
+    # made-up ratings, many at the same time
+    stored = spark.range(60).selectExpr("format_string('r%03d', id) AS record_id", "int(id % 3) AS user_id", "int(100 + id) AS item_id", "1D AS rating", "timestamp_seconds(id % 7) AS ts")
+    events = spark.range(40).selectExpr("id AS event_id", "int(id % 4) AS user_id", "int(200 + id) AS item_id", "4D AS rating", "timestamp_seconds(id % 9) AS ts")
+    want = sorted((r.event_id, r.slot, r.item_id, r.rating) for r in as_of_recent(events, stored, events, 6).collect())
+    lists = as_of_lists(events, stored, events, 6)
+    assert sorted((r.event_id, i, x.recent_item, x.rating) for r in lists.collect() for i, x in enumerate(r.recent)) == want
+
+
 def test_redelivery_numbering_with_one_hot_value(spark):
     from reelrank.plans.reports import _delivery_order
 
