@@ -146,6 +146,17 @@ def test_upsert_and_merge(spark):
     assert [(i.item_id, i.score) for i in merged["items"]] == [(30, 4.0), (60, 2.5), (20, 2.0)]
 
 
+def test_new_scores_merge_like_entries(spark):
+    prior = spark.createDataFrame([("a", 7, "20,9.0|60,2.5", 1.0), ("b", 7, "60,1.5", 1.0), ("c", 8, "20,1.0", 1.0)], "record_id string, user_id bigint, recommending string, timedelay double")
+    rows = [(5, 7, 20, 30, 2.0), (6, 7, 20, 30, 3.0), (4, 7, 20, 10, 8.0), (5, 7, 30, 30, 4.0), (9, 9, 30, 5, 1.0)]
+    scores = spark.createDataFrame(rows, "event_id bigint, user_id int, candidate_id int, t bigint, score double").withColumn("ts", F.timestamp_seconds("t"))
+    old = serving.prior_entries(parse_prior_recommendations(prior))
+    lists = lambda merged: {r.user_id: [(i.item_id, i.score) for i in r["items"]] for r in merged.collect()}
+    got = lists(serving.merge_new_scores(old, scores))
+    assert got == {7: [(30, 4.0), (20, 3.0), (60, 1.5)], 8: [(20, 1.0)], 9: [(30, 1.0)]}
+    assert got == lists(serving.merge_recommendations(old.unionByName(serving.event_entries(scores, scores))))
+
+
 def test_rating_line_edge_cases(spark):
     # made-up lines covering padding, extra fields and malformed input
     lines = spark.createDataFrame(
